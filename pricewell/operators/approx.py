@@ -48,14 +48,22 @@ def approx_price_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def approx_distinct_markets(typed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per commodity: exact row count and an estimate of its distinct markets.
 
-    The HyperLogLog++ sketch is exact in its sparse range, well above 100
-    distinct values at this precision; the estimate is used as is above it.
+    A HyperLogLog++ sketch estimates every commodity in one pass. Commodities
+    whose estimate is small (under twice the exact-below limit, far beyond the
+    sketch's error there) are recounted exactly from their distinct
+    (commodity, market) pairs, a set no larger than the sketch's range.
     """
-    return (
-        typed.where(F.col("commodity").isNotNull())
+    rows = typed.where(F.col("commodity").isNotNull())
+    est = rows.groupBy("commodity").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("market", rsd).alias("_est"),
+    )
+    small = est.where(F.col("_est") < 2 * EXACT_DISTINCT_BELOW).select("commodity")
+    exact = (
+        rows.join(small, "commodity", "left_semi")
         .groupBy("commodity")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("market", rsd).alias("approx_markets"),
-        )
+        .agg(F.count_distinct("market").alias("_exact"))
+    )
+    return est.join(exact, "commodity", "left").select(
+        "commodity", "rows", F.coalesce("_exact", "_est").cast("long").alias("approx_markets")
     )

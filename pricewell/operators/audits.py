@@ -69,13 +69,14 @@ def price_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
-def market_coverage(cleaned_with_flags: DataFrame) -> DataFrame:
+def market_coverage(rows: DataFrame) -> DataFrame:
     """Markets, observations and unpriced rows per (commodity, year, month).
 
-    Takes cleaned rows carrying ``unpriced`` (the feed price was missing).
+    Takes observation rows with commodity_name, year, month, market_name and
+    ``unpriced`` (the feed price was missing, the rows cleaning imputes).
     """
     return (
-        cleaned_with_flags.where(F.col("commodity_name").isNotNull())
+        rows.where(F.col("commodity_name").isNotNull())
         .groupBy("commodity_name", "year", "month")
         .agg(
             F.count_distinct("market_name").alias("markets"),

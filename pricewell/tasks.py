@@ -221,3 +221,214 @@ def truncate_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh, _ = stored_warehouse(spark, data_dir, "truncate")
     return truncate_star(wh)
+
+
+def _stored_names() -> dict[str, str]:
+    return dict(STORED)
+
+
+
+def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import check_unique
+
+    return check_unique(stored_star(spark, data_dir), _stored_names())
+
+
+def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import check_not_null
+
+    return check_not_null(stored_star(spark, data_dir), _stored_names())
+
+
+def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import check_foreign_key
+
+    s = stored_star(spark, data_dir)
+    return check_foreign_key(s["fact_prices"], s["dim_date"])
+
+
+def check_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import check_bounds
+
+    return check_bounds(stored_star(spark, data_dir), _stored_names())
+
+
+def category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import category_conflicts
+
+    return category_conflicts(cleaned_feed(spark, data_dir))
+
+
+def market_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import market_name_collisions
+
+    s = stored_star(spark, data_dir)
+    return market_name_collisions(s["dim_market"], s["fact_prices"])
+
+
+def fact_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import fact_orphans
+
+    s = stored_star(spark, data_dir)
+    return fact_orphans(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
+
+
+def price_per_kg_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.quality import price_per_kg_mismatch
+
+    return price_per_kg_mismatch(stored_table(spark, data_dir, "fact_prices"))
+
+
+def duplicate_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.audits import duplicate_observations
+
+    return duplicate_observations(raw_feed(spark, data_dir))
+
+
+def price_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.audits import price_revisions
+
+    return price_revisions(raw_feed(spark, data_dir))
+
+
+def unit_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.audits import unit_weights
+
+    return unit_weights(raw_feed(spark, data_dir))
+
+
+def unit_weights_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.audits import unit_weights_corrected
+
+    return unit_weights_corrected(raw_feed(spark, data_dir))
+
+
+def market_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets and unpriced observations per commodity and month.
+
+    Cleaning maps feed rows one to one and copies these columns unchanged, so
+    the typed feed is read directly and the median fill is not computed.
+    """
+    from pyspark.sql import functions as F
+
+    from pricewell.operators.audits import market_coverage
+    from pricewell.operators.cleaning import unpriced
+
+    typed = typed_feed(spark, data_dir)
+    return market_coverage(
+        typed.select(
+            F.col("commodity").alias("commodity_name"),
+            F.year("date").alias("year"),
+            F.month("date").alias("month"),
+            F.col("market").alias("market_name"),
+            unpriced().alias("unpriced"),
+        )
+    )
+
+
+def approx_commodity_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.approx import approx_commodity_medians
+
+    return approx_commodity_medians(typed_feed(spark, data_dir))
+
+
+def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.approx import approx_price_quantiles
+
+    return approx_price_quantiles(stored_table(spark, data_dir, "fact_prices"))
+
+
+def approx_distinct_markets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.operators.approx import approx_distinct_markets
+
+    return approx_distinct_markets(typed_feed(spark, data_dir))
+
+
+def approx_clean_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning with sketch medians for imputation (opt-in, for very large feeds)."""
+    return cleaning.clean_prices(typed_feed(spark, data_dir), exact=False)
+
+
+def feed_staged_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows computed from the raw feed with the fixed load time."""
+    from pyspark.sql import functions as F
+
+    facts = star.fact_rows(cleaned_feed(spark, data_dir)).withColumn(
+        "created_at", F.lit(_load_time()).cast("timestamp_ntz")
+    )
+    return marts.stg_cleaned_prices(facts)
+
+
+def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned feed rows dated after the stored high-water mark (all when none)."""
+    from pyspark.sql import functions as F
+
+    mark = stored_table(spark, data_dir, "fact_prices").agg(F.max("date_key")).first()[0]
+    cleaned = cleaned_feed(spark, data_dir)
+    return cleaned if mark is None else cleaned.where(F.col("date_key").cast("date") > F.lit(mark))
+
+
+def new_commodity_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.schema import DIM_COMMODITY
+
+    cand = star.dim_commodity_rows(_batch(spark, data_dir))
+    return star.new_dimension_rows(cand, stored_table(spark, data_dir, "dim_commodity"), DIM_COMMODITY)
+
+
+def new_market_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.schema import DIM_MARKET
+
+    cand = star.dim_market_rows(_batch(spark, data_dir))
+    return star.new_dimension_rows(cand, stored_table(spark, data_dir, "dim_market"), DIM_MARKET)
+
+
+def new_date_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricewell.schema import DIM_DATE
+
+    cand = star.dim_date_rows(_batch(spark, data_dir))
+    return star.new_dimension_rows(cand, stored_table(spark, data_dir, "dim_date"), DIM_DATE)
+
+
+def assign_dimension_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids given to new commodity and market rows by one incremental load."""
+    from pyspark.sql import functions as F
+
+    from pricewell.plans.load import incremental_load
+
+    wh, _ = stored_warehouse(spark, data_dir, "dimension-ids")
+    before = {t: wh.max_id(t) for t in ("dim_commodity", "dim_market")}
+    incremental_load(spark, raw_feed(spark, data_dir), wh, None, _load_time())
+    com = wh.read("dim_commodity").where(F.col("commodity_id") > before["dim_commodity"])
+    mkt = wh.read("dim_market").where(F.col("market_id") > before["dim_market"])
+    none = F.lit(None).cast("string")
+    return com.select(
+        F.lit("commodity").alias("dimension"),
+        F.col("commodity_id").alias("id"),
+        F.col("commodity_name").alias("name"),
+        "category",
+        "unit",
+        none.alias("region"),
+        none.alias("county"),
+    ).unionByName(
+        mkt.select(
+            F.lit("market").alias("dimension"),
+            F.col("market_id").alias("id"),
+            F.col("market_name").alias("name"),
+            none.alias("category"),
+            none.alias("unit"),
+            "region",
+            "county",
+        )
+    )
+
+
+def assign_fact_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per appended day: facts and the first and last fact id of one incremental load."""
+    from pyspark.sql import functions as F
+
+    facts = incremental_load_job(spark, data_dir)
+    return facts.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.min("fact_id").alias("first_fact_id"),
+        F.max("fact_id").alias("last_fact_id"),
+    )
