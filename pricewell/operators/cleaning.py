@@ -62,6 +62,8 @@ def clean_prices(
     fills: DataFrame | None = None,
     corrected_units: bool = False,
     exact: bool = True,
+    fill_keys: tuple[str, ...] = ("commodity",),
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cleaned observations in the 14-column layout of the star loader.
 
@@ -69,12 +71,14 @@ def clean_prices(
     commodity fill values (for example medians over a larger feed); by default
     they are the exact medians over ``typed`` itself. The fill table has one
     row per commodity and is joined by broadcast when adaptive execution finds
-    it small, so a hot commodity never lands in one task.
+    it small, so a hot commodity never lands in one task. ``fill_keys`` lets
+    fills vary by more than the commodity (for example by delivery), and
+    ``carry`` keeps extra columns of ``typed`` in the output.
     """
     if fills is None:
         fills = commodity_fill_values(typed, exact=exact)
     weight = unit_weight_corrected("unit") if corrected_units else unit_weight("unit")
-    joined = typed.join(fills, "commodity", "left")
+    joined = typed.join(fills, list(fill_keys), "left")
     price_value = (
         F.when(F.col("price").isNotNull(), F.col("price"))
         .when(F.col("price_bad") | F.col("commodity").isNull(), F.lit(0.0))
@@ -99,9 +103,10 @@ def clean_prices(
             F.col("admin2").alias("county"),
             F.col("price_value"),
             price_per_kg("price_value", "unit_weight").alias("price_per_kg"),
+            *carry,
         )
     )
-    return out.select([F.col(f.name).cast(f.dataType) for f in CLEANED.fields])
+    return out.select([F.col(f.name).cast(f.dataType) for f in CLEANED.fields] + list(carry))
 
 
 def unpriced() -> Column:

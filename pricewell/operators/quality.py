@@ -120,7 +120,7 @@ def check_bounds(tables: dict[str, DataFrame], names: dict[str, str] | None = No
     return _union(out)
 
 
-def winning_categories(cleaned: DataFrame) -> DataFrame:
+def winning_categories(cleaned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per non-null (commodity_name, unit): rows per category and the kept category.
 
     The kept category is the one carried by most rows; ties go to the smallest
@@ -128,11 +128,11 @@ def winning_categories(cleaned: DataFrame) -> DataFrame:
     """
     per_cat = (
         cleaned.where(F.col("commodity_name").isNotNull() & F.col("unit").isNotNull())
-        .groupBy("commodity_name", "unit", "category")
+        .groupBy(*by, "commodity_name", "unit", "category")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     # Aggregate, not a window: the greatest (rows, not-null, -text) struct wins.
-    best = per_cat.groupBy("commodity_name", "unit").agg(
+    best = per_cat.groupBy(*by, "commodity_name", "unit").agg(
         F.count(F.lit(1)).alias("categories"),
         F.min(
             F.struct(
@@ -142,7 +142,8 @@ def winning_categories(cleaned: DataFrame) -> DataFrame:
             )
         ).alias("_w"),
     )
-    return per_cat.join(best, ["commodity_name", "unit"]).select(
+    return per_cat.join(best, [*by, "commodity_name", "unit"]).select(
+        *by,
         "commodity_name",
         "unit",
         "category",
@@ -174,29 +175,29 @@ def fact_out_of_bounds() -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def quarantine_keys(cleaned: DataFrame) -> DataFrame:
+def quarantine_keys(cleaned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(table_name, rule, natural_key, rows) for every rejected tuple of a batch.
 
     Fact rows break 'bounds' with names over 100 characters or values that do
     not fit their decimals. Dimension tuples break, in this order, 'not_null'
     (null name), 'bounds' (text too long) and, for commodities, 'unique' (a
     minority category of its (commodity_name, unit)). Keys join the parts with
-    '|', null as ''.
+    '|', null as ''. ``by`` validates several batches at once, one per value.
     """
     c = cleaned
     facts = (
         c.where(fact_out_of_bounds())
-        .groupBy(joined_key("date_key", "commodity_name", "market_name").alias("natural_key"))
+        .groupBy(*by, joined_key("date_key", "commodity_name", "market_name").alias("natural_key"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("fact_prices").alias("table_name"), F.lit("bounds").alias("rule"), "natural_key", "rows")
+        .select(*by, F.lit("fact_prices").alias("table_name"), F.lit("bounds").alias("rule"), "natural_key", "rows")
     )
 
-    commodity_tuples = c.groupBy("commodity_name", "unit", "category").agg(F.count(F.lit(1)).alias("rows"))
+    commodity_tuples = c.groupBy(*by, "commodity_name", "unit", "category").agg(F.count(F.lit(1)).alias("rows"))
     winners = (
-        winning_categories(c).select("commodity_name", "unit", "kept_category", "kept_is_null").distinct()
+        winning_categories(c, by).select(*by, "commodity_name", "unit", "kept_category", "kept_is_null").distinct()
     )
     # Pairs with a null part have no winner and are exempt from 'unique'.
-    ct = commodity_tuples.join(winners, ["commodity_name", "unit"], "left")
+    ct = commodity_tuples.join(winners, [*by, "commodity_name", "unit"], "left")
     loses = F.col("kept_is_null").isNotNull() & ~F.col("category").eqNullSafe(F.col("kept_category"))
     commodity_rule = (
         F.when(F.col("commodity_name").isNull(), F.lit("not_null"))
@@ -207,6 +208,7 @@ def quarantine_keys(cleaned: DataFrame) -> DataFrame:
         .when(F.coalesce(loses, F.lit(False)), F.lit("unique"))
     )
     commodities = ct.select(
+        *by,
         F.lit("dim_commodity").alias("table_name"),
         commodity_rule.alias("rule"),
         joined_key("commodity_name", "unit", "category").alias("natural_key"),
@@ -218,9 +220,10 @@ def quarantine_keys(cleaned: DataFrame) -> DataFrame:
         F.lit("bounds"),
     )
     markets = (
-        c.groupBy("market_name", "region", "county")
+        c.groupBy(*by, "market_name", "region", "county")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
+            *by,
             F.lit("dim_market").alias("table_name"),
             market_rule.alias("rule"),
             joined_key("market_name", "region", "county").alias("natural_key"),
@@ -236,7 +239,7 @@ def validate_load_batch(cleaned: DataFrame) -> DataFrame:
     return quarantine_keys(cleaned)
 
 
-def mark_quarantine(cleaned: DataFrame, keys: DataFrame) -> DataFrame:
+def mark_quarantine(cleaned: DataFrame, keys: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows with ``quarantine_rule``: the first rule the row breaks, or null.
 
     The fact rule is tested on the row itself. Dimension rules belong to whole
@@ -251,8 +254,10 @@ def mark_quarantine(cleaned: DataFrame, keys: DataFrame) -> DataFrame:
     )
     out = tagged
     for table, key_col, alias in (("dim_commodity", "_ck", "_cr"), ("dim_market", "_mk", "_mr")):
-        k = keys.where(F.col("table_name") == table).select(F.col("natural_key").alias(key_col), F.col("rule").alias(alias))
-        out = out.join(k, key_col, "left")
+        k = keys.where(F.col("table_name") == table).select(
+            *by, F.col("natural_key").alias(key_col), F.col("rule").alias(alias)
+        )
+        out = out.join(k, [*by, key_col], "left")
     rule = F.coalesce(
         F.when(fact_out_of_bounds(), F.lit("fact_prices:bounds")),
         F.when(F.col("_cr").isNotNull(), F.concat(F.lit("dim_commodity:"), F.col("_cr"))),

@@ -42,9 +42,10 @@ DIMENSION_BUILDERS = {
 }
 
 
-def fact_rows(cleaned: DataFrame) -> DataFrame:
+def fact_rows(cleaned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact per cleaned row, measures rounded for storage (null when too large)."""
     return cleaned.select(
+        *carry,
         F.col("date_key").cast("date").alias("date_key"),
         "commodity_name",
         "market_name",

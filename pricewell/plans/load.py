@@ -140,6 +140,7 @@ def incremental_load(
     load_time: _dt.datetime | None = None,
     corrected_units: bool = False,
     fills: DataFrame | None = None,
+    on_step=None,
 ) -> LoadResult:
     """Append observations dated after the stored high-water mark.
 
@@ -148,8 +149,10 @@ def incremental_load(
     their ids and the fact ids continue above the stored maxima. Nothing is
     written when no row is new. Dimension appends come first and facts last,
     each in its own commit, so a rerun after a stop skips the dimension rows
-    already stored and appends the facts exactly once.
+    already stored and appends the facts exactly once. ``on_step`` is called
+    with the name of each table after its commit (for progress reporting).
     """
+    on_step = on_step or (lambda step: None)
     load_id = f"incr-{uuid.uuid4().hex[:12]}"
     created = F.lit(load_time or _now()).cast("timestamp_ntz")
     mark = warehouse.high_water_mark()
@@ -184,12 +187,14 @@ def incremental_load(
             appended[spec.name] = star.number_dimension(kept, spec, warehouse.max_id(spec.name))
     for name, rows in appended.items():
         warehouse.append(name, rows, load_id)
+        on_step(name)
 
     facts = materialize(star.number_facts(star.fact_rows(plan.accepted), warehouse.max_id("fact_prices"), created))
     n_facts = facts.count()
     counts += [("quarantined", "fact_prices", n_kept - n_facts), ("written", "fact_prices", n_facts)]
     if n_facts:
         warehouse.append("fact_prices", facts, load_id)
+        on_step("fact_prices")
     _record(warehouse, plan, load_id, counts)
     if mirror is not None:
         mirror_star(warehouse, mirror)

@@ -37,12 +37,18 @@ def load_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
-def read_price_feed(raw: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def read_price_feed(
+    raw: DataFrame,
+    tokens: tuple[str, ...] = NULL_TOKENS,
+    date_format: str = "yyyy-MM-dd",
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Typed feed rows: tokens nulled, date parsed strictly, price read as a number.
 
     One row per raw row, repeats kept. ``price`` is null both for a missing
     price and for unreadable text; ``price_bad`` tells them apart. A null or
-    unparseable date fails the job.
+    unparseable date fails the job. ``extra`` columns (such as the delivery
+    time) are carried through unchanged.
     """
     missing = [c for c in FEED_COLUMNS if c not in raw.columns]
     if missing:
@@ -53,6 +59,7 @@ def read_price_feed(raw: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, date_
         *[null_tokens(F.col(c).cast("string"), tokens).alias(c) for c in FEED_TEXT_COLUMNS],
         price_number(price_text).alias("price"),
         F.coalesce(price_is_bad(price_text, tokens), F.lit(False)).alias("price_bad"),
+        *extra,
     )
 
 

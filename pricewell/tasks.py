@@ -432,3 +432,89 @@ def assign_fact_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("fact_id").alias("first_fact_id"),
         F.max("fact_id").alias("last_fact_id"),
     )
+
+
+# --- replay of deliveries --------------------------------------------------------
+
+
+def incremental_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery loaded in landing order from an empty warehouse; final facts."""
+    from pricewell.plans.replay import replay, replay_facts
+
+    return replay_facts(replay(raw_feed(spark, data_dir)).appended)
+
+
+def refresh_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity, a full refresh's facts against the replayed history."""
+    from pricewell.plans.replay import refresh_drift
+
+    return refresh_drift(full_refresh_load_job(spark, data_dir), incremental_replay_job(spark, data_dir))
+
+
+# --- scheduled jobs ------------------------------------------------------------------
+
+
+def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled job: full refresh, then staging view and monthly mart."""
+    from pricewell.plans.jobs import monthly_refresh
+
+    wh, mirror = new_warehouse(spark, "monthly")
+    return monthly_refresh(spark, raw_feed(spark, data_dir), wh, mirror, _load_time())
+
+
+def incremental_then_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load over the stored star, then the marts over the result."""
+    from pricewell.plans.jobs import incremental_then_mart
+
+    wh, mirror = stored_warehouse(spark, data_dir, "incremental-mart")
+    return incremental_then_mart(spark, raw_feed(spark, data_dir), wh, mirror, _load_time())[1]
+
+
+class LoadStopped(RuntimeError):
+    """Raised to stop a load part-way, standing in for a crash."""
+
+
+def load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An incremental load stopped after its first dimension append, then rerun.
+
+    Returns row and natural-key counts of the four stored tables afterwards.
+    """
+    from pyspark.sql import functions as F
+
+    from pricewell.plans.load import incremental_load
+
+    wh, _ = stored_warehouse(spark, data_dir, "restart")
+
+    def stop_after_first(step: str) -> None:
+        raise LoadStopped(f"stopped after {step}")
+
+    try:
+        incremental_load(spark, raw_feed(spark, data_dir), wh, None, _load_time(), on_step=stop_after_first)
+    except LoadStopped:
+        pass
+    incremental_load(spark, raw_feed(spark, data_dir), wh, None, _load_time())
+    keys = {
+        "dim_commodity": ("commodity_name", "unit"),
+        "dim_market": ("market_name", "region", "county"),
+        "dim_date": ("date_key",),
+        "fact_prices": ("fact_id",),
+    }
+    frames = [
+        wh.read(t).agg(
+            F.lit(t).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct(F.struct(*[F.col(k) for k in ks])).alias("key_count"),
+        )
+        for t, ks in keys.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def learned_price_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned feed with missing prices filled by the learned price model."""
+    from pricewell.operators.imputation import learned_clean_prices
+
+    return learned_clean_prices(typed_feed(spark, data_dir))
