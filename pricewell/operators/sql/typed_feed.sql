@@ -9,7 +9,7 @@ SELECT
   CASE WHEN commodity IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE commodity END AS commodity,
   CASE WHEN unit IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE unit END AS unit,
   CASE WHEN regexp_matches(CAST(price AS VARCHAR), '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
-       THEN CAST(regexp_replace(CAST(price AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price,
+       THEN TRY_CAST(regexp_replace(CAST(price AS VARCHAR), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price,
   COALESCE(price IS NOT NULL
     AND CAST(price AS VARCHAR) NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
     AND NOT regexp_matches(CAST(price AS VARCHAR), '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'), FALSE) AS price_bad
