@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pricewell.functions.text import col_of
 
 ISO_DAY = "yyyy-MM-dd"
+# Text of an ISO day; such text casts to a date without a formatter.
+ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_date_strict(c: str | Column, fmt: str = ISO_DAY) -> Column:
@@ -17,7 +19,10 @@ def parse_date_strict(c: str | Column, fmt: str = ISO_DAY) -> Column:
     the run instead of becoming null.
     """
     c = col_of(c)
-    parsed = F.try_to_date(c, fmt)
+    if fmt == ISO_DAY:
+        parsed = F.when(c.rlike(ISO_DAY_TEXT), c.try_cast("date"))
+    else:
+        parsed = F.try_to_date(c, fmt)
     message = F.concat(F.lit("unparseable or missing date: "), F.coalesce(c, F.lit("<null>")))
     return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 

@@ -15,6 +15,7 @@ from pricewell.functions.prices import price_per_kg
 from pricewell.functions.units import unit_weight, unit_weight_corrected
 from pricewell.operators.median import approx_median, exact_median
 from pricewell.schema import CLEANED
+from pricewell.session import broadcast_if_small, materialize
 
 
 def commodity_fill_values(typed: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
@@ -69,14 +70,17 @@ def clean_prices(
 
     ``typed`` comes from ``read_price_feed``. ``fills`` overrides the per-
     commodity fill values (for example medians over a larger feed); by default
-    they are the exact medians over ``typed`` itself. The fill table has one
-    row per commodity and is joined by broadcast when adaptive execution finds
-    it small, so a hot commodity never lands in one task. ``fill_keys`` lets
+    they are the exact medians over ``typed`` itself. ``fill_keys`` lets
     fills vary by more than the commodity (for example by delivery), and
     ``carry`` keeps extra columns of ``typed`` in the output.
     """
     if fills is None:
         fills = commodity_fill_values(typed, exact=exact)
+    # One row per commodity: stored once, counted, and broadcast when small so
+    # the feed is never shuffled by commodity (a hot commodity would land in
+    # one task); above the bound it stays a shuffle join split by adaptive
+    # execution's skew handling.
+    fills = broadcast_if_small(materialize(fills))
     weight = unit_weight_corrected("unit") if corrected_units else unit_weight("unit")
     joined = typed.join(fills, list(fill_keys), "left")
     price_value = (

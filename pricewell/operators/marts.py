@@ -73,27 +73,33 @@ def avg_commodity_prices(
     """Mean stored price per kg by commodity, category, county, market, month and year.
 
     Same result as grouping the full name join, computed without expanding
-    facts: facts are first summed per (commodity, market, day), a map-side
-    combined aggregate; the date rows are joined to those partial sums and
-    summed per month; only then are the distinct (commodity, category) and
-    (market, county) pairs joined. Within one output group every fact repeats
-    the same number of times in the full join, so the mean is unchanged.
-    Dimension rows repeated for one day keep their weight because the date
-    join is not de-duplicated.
+    facts: the date dimension (one row per day, so bounded by the calendar)
+    is broadcast into the fact scan and the facts are summed per (commodity,
+    market, year, month) in one map-side combined aggregation. Only then are
+    the distinct (commodity, category) and (market, county) pairs joined.
+    Within one output group every fact repeats the same number of times in
+    the full join, so the mean is unchanged; repeated date rows keep their
+    weight because the date join is not de-duplicated.
     """
-    per_day = (
-        facts.where(F.col("commodity_name").isNotNull() & F.col("market_name").isNotNull() & F.col("date_key").isNotNull())
-        .groupBy("commodity_name", "market_name", "date_key")
-        .agg(F.sum("price_per_kg").alias("_s"), F.count("price_per_kg").alias("_n"))
-    )
-    days = dim_date.select("date_key", "year", "month_name")
-    per_month = (
-        per_day.join(days, "date_key")
-        .groupBy("commodity_name", "market_name", "year", "month_name")
-        .agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
-    )
-    categories = dim_commodity.where(F.col("commodity_name").isNotNull()).select("commodity_name", "category").distinct()
-    counties = dim_market.where(F.col("market_name").isNotNull()).select("market_name", "county").distinct()
+    return _mart_from_parts(facts, dim_date, _categories(dim_commodity), _counties(dim_market))
+
+
+def _categories(dim_commodity: DataFrame) -> DataFrame:
+    return dim_commodity.where(F.col("commodity_name").isNotNull()).select("commodity_name", "category").distinct()
+
+
+def _counties(dim_market: DataFrame) -> DataFrame:
+    return dim_market.where(F.col("market_name").isNotNull()).select("market_name", "county").distinct()
+
+
+def _mart_from_parts(facts: DataFrame, dim_date: DataFrame | None, categories: DataFrame, counties: DataFrame) -> DataFrame:
+    f = facts.where(F.col("commodity_name").isNotNull() & F.col("market_name").isNotNull() & F.col("date_key").isNotNull())
+    if dim_date is not None:
+        days = F.broadcast(dim_date.select("date_key", "year", "month_name"))
+        f = f.join(days, "date_key")
+    per_month = f.groupBy("commodity_name", "market_name", "year", "month_name").agg(
+        F.sum("price_per_kg").alias("_s"), F.count("price_per_kg").alias("_n")
+    )
     return (
         per_month.join(categories, "commodity_name")
         .join(counties, "market_name")
@@ -101,6 +107,34 @@ def avg_commodity_prices(
     )
 
 
+def feed_monthly_mart(cleaned: DataFrame, typed: DataFrame) -> DataFrame:
+    """The monthly-average mart of the star a full refresh would build from ``cleaned``.
+
+    Every fact's day is in that star's date dimension, which holds exactly one
+    row per day with the day's own year and month name, so the date join is
+    the identity and is skipped. The category and county pairs are the
+    distinct pairs of the feed itself (``typed``), read without the median
+    fill that only the prices need.
+    """
+    from pricewell.functions.prices import PRICE_TYPE, quantize
+
+    facts = cleaned.select(
+        "commodity_name",
+        "market_name",
+        F.col("date_key").alias("date_key"),
+        "year",
+        "month_name",
+        quantize("price_per_kg", PRICE_TYPE).alias("price_per_kg"),
+    )
+    categories = typed.where(F.col("commodity").isNotNull()).select(
+        F.col("commodity").alias("commodity_name"), "category"
+    ).distinct()
+    counties = typed.where(F.col("market").isNotNull()).select(
+        F.col("market").alias("market_name"), F.col("admin2").alias("county")
+    ).distinct()
+    return _mart_from_parts(facts, None, categories, counties)
+
+
 def latest_prices(
     facts: DataFrame, dim_commodity: DataFrame, dim_market: DataFrame, dim_date: DataFrame, n: int = 20
 ) -> DataFrame:

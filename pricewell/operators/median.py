@@ -6,13 +6,15 @@ distinct values with their multiplicities, and only inside a narrow bracket:
 
 1. ``hist``: (group, value) -> count. A map-side combined aggregate, spread
    over tasks by value, so a hot group is split across many tasks.
-2. A quantile sketch per group (``percentile_approx``) gives a bracket of ranks
-   around the middle; the sketch is a bounded, mergeable partial aggregate.
+2. Groups with few distinct values (the usual case for prices) are counted
+   whole. For a group with very many distinct values, a quantile sketch
+   (``percentile_approx``, a bounded mergeable partial aggregate) gives a
+   bracket of ranks around the middle.
 3. Counts below and inside the bracket are summed from ``hist``. The bracket is
    checked to hold both middle ranks; a group where it does not falls back to
    its full histogram, so the answer is exact either way.
 4. Only the bracketed distinct values go through an ordered running count,
-   about 6/accuracy of a group's rows at most.
+   about 6/accuracy of a hot group's rows at most.
 """
 
 from __future__ import annotations
@@ -22,8 +24,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewell.session import materialize
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+
+# Groups with more distinct values than this are narrowed with a sketch bracket
+# before the ordered running count; smaller groups are counted whole.
+MAX_WINDOW_VALUES = 2_000_000
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, max_window_values: int = MAX_WINDOW_VALUES
+) -> DataFrame:
     """One row per group with a non-null value: keys, ``n`` and exact ``median``.
 
     The median is the middle value, or the mean of the two middle values when
@@ -31,27 +42,38 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int =
     """
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    hist = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The histogram is read three times below; it holds distinct values only,
+    # so it is written once to the checkpoint folder.
+    hist = materialize(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    per_group = hist.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d"))
 
+    # Sketch only the hot groups; when there are none, adaptive execution
+    # drops the empty semi-join and the second scan never runs.
+    hot = per_group.where(F.col("_d") > max_window_values).select(*keys)
     eps = 3.0 / accuracy
     lo_q, hi_q = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    sketch = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
+    sketch = (
+        vals.join(F.broadcast(hot), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"))
     )
-    stats = (
-        hist.join(sketch, keys)
+    bracket = (
+        hist.join(F.broadcast(sketch), keys)
         .groupBy(*keys)
         .agg(
-            F.sum("_c").alias("n"),
             F.first(F.col("_b")[0]).alias("_lo"),
             F.first(F.col("_b")[1]).alias("_hi"),
             F.sum(F.when(F.col("_v") < F.col("_b")[0], F.col("_c")).otherwise(0)).alias("_below"),
             F.sum(F.when(F.col("_v") <= F.col("_b")[1], F.col("_c")).otherwise(0)).alias("_upto_hi"),
         )
+    )
+    stats = (
+        per_group.join(bracket, keys, "left")
         .withColumn("_r1", F.floor((F.col("n") + 1) / 2).cast("long"))
         .withColumn("_r2", (F.floor(F.col("n") / 2) + 1).cast("long"))
-        # The bracket must start below the lower middle rank and reach the upper one.
-        .withColumn("_ok", (F.col("_below") < F.col("_r1")) & (F.col("_upto_hi") >= F.col("_r2")))
+        # A bracket must start below the lower middle rank and reach the upper
+        # one; a group without a valid bracket is counted whole.
+        .withColumn("_ok", F.coalesce((F.col("_below") < F.col("_r1")) & (F.col("_upto_hi") >= F.col("_r2")), F.lit(False)))
         .select(
             *keys,
             "n",

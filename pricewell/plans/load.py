@@ -22,7 +22,7 @@ from pricewell.functions.text import joined_key
 from pricewell.operators import quality, star
 from pricewell.operators.cleaning import clean_prices
 from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, STAR_TABLES
-from pricewell.session import materialize
+from pricewell.session import materialize, stage
 from pricewell.sources.feed import read_price_feed
 from pricewell.sources.warehouse import Mirror, Warehouse
 
@@ -63,27 +63,46 @@ def _without_quarantined(tuples: DataFrame, keys: DataFrame, table: str) -> Data
     return tuples.join(rejected, joined_key(*parts) == F.col("_qk"), "left_anti")
 
 
-def _quarantined_only(tuples: DataFrame, keys: DataFrame, table: str) -> DataFrame:
-    parts = DIM_KEY_PARTS.get(table)
-    if parts is None:
-        return tuples.limit(0)
-    rejected = keys.where(F.col("table_name") == table).select(F.col("natural_key").alias("_qk"))
-    return tuples.join(rejected, joined_key(*parts) == F.col("_qk"), "left_semi")
-
-
 class BatchPlan:
-    """A validated load batch: cleaned rows, rejected tuples and rows marked with their rule."""
+    """A validated load batch: cleaned rows, rejected tuples and rows marked with their rule.
+
+    The batch and its marked rows are staged as Parquet tables once; every
+    count, dimension and fact below reads them instead of cleaning again.
+    """
 
     def __init__(self, cleaned_batch: DataFrame):
-        self.batch = materialize(cleaned_batch)
+        self.batch = stage(cleaned_batch, "load-batch")
         self.keys = materialize(quality.quarantine_keys(self.batch))
-        self.marked = quality.mark_quarantine(self.batch, self.keys)
+        self.marked = stage(quality.mark_quarantine(self.batch, F.broadcast(self.keys)), "load-marked")
         self.accepted = self.marked.where(F.col("quarantine_rule").isNull()).drop("quarantine_rule")
         self.rejected = self.marked.where(F.col("quarantine_rule").isNotNull())
 
     def candidates(self, table: str) -> DataFrame:
         return star.DIMENSION_BUILDERS[table](self.batch)
 
+    def row_counts(self) -> tuple[int, int]:
+        """(kept rows, rows rejected by any rule) in one pass."""
+        r = self.marked.agg(
+            F.count(F.lit(1)).alias("n"), F.count("quarantine_rule").alias("q")
+        ).first()
+        return int(r.n), int(r.q)
+
+    def tuple_counts(self) -> dict[str, int]:
+        """Distinct dimension tuples of the batch, all three in one pass."""
+        r = self.batch.agg(
+            *[
+                F.count_distinct(F.struct(*[F.col(c) for c in spec.tuple_columns])).alias(spec.name)
+                for spec in DIMENSIONS
+            ]
+        ).first()
+        return {spec.name: int(r[spec.name]) for spec in DIMENSIONS}
+
+    def rejected_tuples(self) -> dict[str, int]:
+        rows = self.keys.where(F.col("table_name") != "fact_prices").groupBy("table_name").count().collect()
+        out = {spec.name: 0 for spec in DIMENSIONS}
+        out.update({r.table_name: int(r["count"]) for r in rows})
+        return out
+
 
 def _count_rows(counts: list[tuple[str, str, int]], spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(s, t, int(n)) for s, t, n in counts], COUNT_SCHEMA)
@@ -107,23 +126,22 @@ def full_refresh_load(
     typed = read_price_feed(raw)
     plan = BatchPlan(clean_prices(typed, corrected_units=corrected_units))
 
+    n_kept, n_rejected = plan.row_counts()
+    n_tuples, n_bad_tuples = plan.tuple_counts(), plan.rejected_tuples()
+    counts: list[tuple[str, str, int]] = [("read", "price_feed", raw.count()), ("kept", "price_feed", n_kept)]
     tables: dict[str, DataFrame] = {}
-    counts: list[tuple[str, str, int]] = [("read", "price_feed", raw.count()), ("kept", "price_feed", plan.batch.count())]
     for spec in DIMENSIONS:
-        cand = plan.candidates(spec.name)
-        kept = materialize(_without_quarantined(cand, plan.keys, spec.name))
-        n_cand, n_kept = cand.count(), kept.count()
+        kept = _without_quarantined(plan.candidates(spec.name), plan.keys, spec.name)
         counts += [
-            ("candidates", spec.name, n_cand),
+            ("candidates", spec.name, n_tuples[spec.name]),
             ("existing", spec.name, 0),
-            ("new", spec.name, n_cand),
-            ("quarantined", spec.name, n_cand - n_kept),
-            ("written", spec.name, n_kept),
+            ("new", spec.name, n_tuples[spec.name]),
+            ("quarantined", spec.name, n_bad_tuples[spec.name]),
+            ("written", spec.name, n_tuples[spec.name] - n_bad_tuples[spec.name]),
         ]
         tables[spec.name] = star.number_dimension(kept, spec, 0)
     facts = star.number_facts(star.fact_rows(plan.accepted), 0, created)
-    n_written = plan.accepted.count()
-    counts += [("quarantined", "fact_prices", plan.batch.count() - n_written), ("written", "fact_prices", n_written)]
+    counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_kept - n_rejected)]
 
     warehouse.replace(tables | {"fact_prices": facts}, load_id)
     _record(warehouse, plan, load_id, counts)
@@ -161,7 +179,8 @@ def incremental_load(
     if mark is not None:
         cleaned = cleaned.where(F.col("date_key").cast("date") > F.lit(mark))
     plan = BatchPlan(cleaned)
-    n_read, n_kept = raw.count(), plan.batch.count()
+    n_read = raw.count()
+    n_kept, n_rejected = plan.row_counts()
     counts: list[tuple[str, str, int]] = [("read", "price_feed", n_read), ("kept", "price_feed", n_kept)]
     if n_kept == 0:
         for spec in DIMENSIONS:
@@ -170,28 +189,35 @@ def incremental_load(
         empty = spark.createDataFrame([], FACT_PRICES.schema)
         return LoadResult(load_id, empty, _count_rows(counts, spark), plan.rejected, False)
 
+    n_tuples = plan.tuple_counts()
     appended: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
-        cand = materialize(plan.candidates(spec.name))
-        new = materialize(star.new_dimension_rows(cand, warehouse.read(spec.name), spec))
-        kept = materialize(_without_quarantined(new, plan.keys, spec.name))
-        n_cand, n_new, n_kept_dim = cand.count(), new.count(), kept.count()
+        # Stored before any append, so later reads of the growing table cannot change it.
+        new = materialize(star.new_dimension_rows(plan.candidates(spec.name), warehouse.read(spec.name), spec))
+        tagged = new.join(
+            plan.keys.where(F.col("table_name") == spec.name).select(F.col("natural_key").alias("_qk")),
+            joined_key(*DIM_KEY_PARTS[spec.name]) == F.col("_qk"),
+            "left",
+        ) if spec.name in DIM_KEY_PARTS else new.withColumn("_qk", F.lit(None))
+        r = tagged.agg(F.count(F.lit(1)).alias("n"), F.count("_qk").alias("q")).first()
+        n_new, n_bad = int(r.n), int(r.q)
         counts += [
-            ("candidates", spec.name, n_cand),
-            ("existing", spec.name, n_cand - n_new),
+            ("candidates", spec.name, n_tuples[spec.name]),
+            ("existing", spec.name, n_tuples[spec.name] - n_new),
             ("new", spec.name, n_new),
-            ("quarantined", spec.name, n_new - n_kept_dim),
-            ("written", spec.name, n_kept_dim),
+            ("quarantined", spec.name, n_bad),
+            ("written", spec.name, n_new - n_bad),
         ]
-        if n_kept_dim:
+        if n_new - n_bad:
+            kept = _without_quarantined(new, plan.keys, spec.name)
             appended[spec.name] = star.number_dimension(kept, spec, warehouse.max_id(spec.name))
     for name, rows in appended.items():
         warehouse.append(name, rows, load_id)
         on_step(name)
 
-    facts = materialize(star.number_facts(star.fact_rows(plan.accepted), warehouse.max_id("fact_prices"), created))
-    n_facts = facts.count()
-    counts += [("quarantined", "fact_prices", n_kept - n_facts), ("written", "fact_prices", n_facts)]
+    facts = star.number_facts(star.fact_rows(plan.accepted), warehouse.max_id("fact_prices"), created)
+    n_facts = n_kept - n_rejected
+    counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_facts)]
     if n_facts:
         warehouse.append("fact_prices", facts, load_id)
         on_step("fact_prices")

@@ -80,3 +80,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame as a Parquet table in the shared checkpoint folder and read it back.
+
+    For a large intermediate read several times (a load batch): the table is
+    columnar and compressed, later passes read only the columns they need and
+    in as many splits as it has files, and the lineage is cut so a lost
+    executor never recomputes the cleaning.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

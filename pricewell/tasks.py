@@ -81,8 +81,8 @@ def dim_date_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_average_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly-average mart computed from the raw feed with an in-memory star."""
-    s = star.star_from_cleaned(cleaned_feed(spark, data_dir))
-    return marts.avg_commodity_prices(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
+    typed = typed_feed(spark, data_dir)
+    return marts.feed_monthly_mart(cleaning.clean_prices(typed), typed)
 
 
 def feed_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:

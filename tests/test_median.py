@@ -18,11 +18,13 @@ def test_exact_median_matches_numpy_on_skewed_groups(spark):
     rows.append(("single", 5.0))
     rows.append(("nulls", None))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=200).collect()}
-    for g in {r[0] for r in rows if r[1] is not None}:
-        vals = [v for k, v in rows if k == g and v is not None]
-        assert got[g] == pytest.approx(float(np.median(vals))), g
-    assert "nulls" not in got
+    for limit in (2, 10_000_000):
+        # A limit of 2 sends every group with more distinct values through the sketch bracket.
+        got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=200, max_window_values=limit).collect()}
+        for g in {r[0] for r in rows if r[1] is not None}:
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert got[g] == pytest.approx(float(np.median(vals))), (g, limit)
+        assert "nulls" not in got
 
 
 def test_exact_median_even_count_takes_mean_of_middle(spark):
