@@ -38,4 +38,10 @@ def statement(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{(HERE / f'{n}.sql').read_text().rstrip().rstrip(';')}\n)" for n in order)
+    lines = body.splitlines()
+    code = [ln for ln in lines if not ln.lstrip().startswith("--")]
+    text = "\n".join(code).lstrip()
+    if text[:4].upper() == "WITH":
+        # The statement has its own WITH clause: continue it after the fragments.
+        return f"WITH {ctes},\n{text[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

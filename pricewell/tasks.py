@@ -193,10 +193,14 @@ def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_load_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected tuples of the whole cleaned feed as one batch, with their rule."""
+    """Rejected tuples of the whole cleaned feed as one batch, with their rule.
+
+    The cleaned batch is staged once, as a load does, because every rule reads it.
+    """
     from pricewell.operators.quality import validate_load_batch
+    from pricewell.session import stage
 
-    return validate_load_batch(cleaned_feed(spark, data_dir))
+    return validate_load_batch(stage(cleaned_feed(spark, data_dir), "validate-batch"))
 
 
 def mirror_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ FAST = [
     "new_commodity_rows",
     "new_market_rows",
     "new_date_rows",
+    "feed_staged_prices",
+    "mirror_batch_only",
+    "price_trend_series",
+    "price_revisions",
+    "unit_weights_corrected",
+    "validate_load_batch",
 ]
 
 
