@@ -3,9 +3,10 @@
 Both validate the whole batch before any write. Rows breaking a stored
 table's constraint go to the ``quarantine`` table with the rule they break
 instead of failing the load or reaching the star. Dimensions are written
-before facts; facts are written last, so the high-water mark (the greatest
-stored fact date) moves only once a load is complete, and a load that
-stopped part-way can simply be run again.
+before facts, and every table a load touches (with its quarantine and
+counts) becomes current in one commit, so the high-water mark (the greatest
+stored fact date) moves only once a load is complete, a failed load changes
+nothing, and a load that stopped part-way can simply be run again.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pricewell.operators.cleaning import clean_prices
 from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, STAR_TABLES
 from pricewell.session import materialize, stage
 from pricewell.sources.feed import read_price_feed
-from pricewell.sources.warehouse import Mirror, Warehouse
+from pricewell.sources.warehouse import Change, Mirror, Warehouse
 
 COUNT_SCHEMA = StructType(
     [
@@ -143,8 +144,8 @@ def full_refresh_load(
     facts = star.number_facts(star.fact_rows(plan.accepted), 0, created)
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_kept - n_rejected)]
 
-    warehouse.replace(tables | {"fact_prices": facts}, load_id)
-    _record(warehouse, plan, load_id, counts)
+    changes = [Change(t, "replace", warehouse.write_version(t, df)) for t, df in (tables | {"fact_prices": facts}).items()]
+    warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:
         mirror_star(warehouse, mirror)
     return LoadResult(load_id, warehouse.read("fact_prices"), _count_rows(counts, spark), plan.rejected, True)
@@ -165,10 +166,11 @@ def incremental_load(
     Medians are taken over the whole feed given. New dimension rows are the
     batch tuples whose natural key is not stored (text compare, null as '');
     their ids and the fact ids continue above the stored maxima. Nothing is
-    written when no row is new. Dimension appends come first and facts last,
-    each in its own commit, so a rerun after a stop skips the dimension rows
-    already stored and appends the facts exactly once. ``on_step`` is called
-    with the name of each table after its commit (for progress reporting).
+    written when no row is new. New dimension rows are written before the
+    facts, and all of a load's tables become current in one commit at the
+    end: a run that fails or stops anywhere leaves the stored tables as they
+    were, and running it again appends everything exactly once. ``on_step``
+    is called with each table's name after its rows are written.
     """
     on_step = on_step or (lambda step: None)
     load_id = f"incr-{uuid.uuid4().hex[:12]}"
@@ -211,29 +213,31 @@ def incremental_load(
         if n_new - n_bad:
             kept = _without_quarantined(new, plan.keys, spec.name)
             appended[spec.name] = star.number_dimension(kept, spec, warehouse.max_id(spec.name))
+    changes: list[Change] = []
     for name, rows in appended.items():
-        warehouse.append(name, rows, load_id)
+        changes.append(Change(name, "append", warehouse.write_version(name, rows)))
         on_step(name)
 
     facts = star.number_facts(star.fact_rows(plan.accepted), warehouse.max_id("fact_prices"), created)
     n_facts = n_kept - n_rejected
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_facts)]
     if n_facts:
-        warehouse.append("fact_prices", facts, load_id)
+        changes.append(Change("fact_prices", "append", warehouse.write_version("fact_prices", facts)))
         on_step("fact_prices")
-    _record(warehouse, plan, load_id, counts)
+    warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:
         mirror_star(warehouse, mirror)
     return LoadResult(load_id, facts, _count_rows(counts, spark), plan.rejected, True)
 
 
-def _record(warehouse: Warehouse, plan: BatchPlan, load_id: str, counts: list[tuple[str, str, int]]) -> None:
-    """Store the quarantined rows and the load counts as audit tables."""
-    spark = warehouse.spark
+def _audit_changes(warehouse: Warehouse, plan: BatchPlan, load_id: str, counts: list[tuple[str, str, int]]) -> list[Change]:
+    """Write the quarantined rows and the load counts; they commit with the load."""
     quarantine = plan.rejected.withColumn("load_id", F.lit(load_id))
-    warehouse.append("quarantine", quarantine, load_id)
-    audit = _count_rows(counts, spark).withColumn("load_id", F.lit(load_id))
-    warehouse.append("load_counts", audit.coalesce(1), load_id)
+    audit = _count_rows(counts, warehouse.spark).withColumn("load_id", F.lit(load_id)).coalesce(1)
+    return [
+        Change("quarantine", "append", warehouse.write_version("quarantine", quarantine)),
+        Change("load_counts", "append", warehouse.write_version("load_counts", audit)),
+    ]
 
 
 def mirror_star(warehouse: Warehouse, mirror: Mirror, tables: tuple[str, ...] | None = None) -> DataFrame:

@@ -479,7 +479,7 @@ class LoadStopped(RuntimeError):
 
 
 def load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An incremental load stopped after its first dimension append, then rerun.
+    """An incremental load stopped after writing its first new dimension rows, then rerun.
 
     Returns row and natural-key counts of the four stored tables afterwards.
     """

@@ -154,3 +154,23 @@ def test_quarantine_keeps_bad_rows_out(spark, scratch):
     assert rules == ["dim_commodity:bounds", "dim_market:not_null", "fact_prices:bounds"]
     assert wh.read("fact_prices").count() == 10
     assert Decimal("10000000000.00") not in {r.price_value for r in wh.read("fact_prices").collect()}
+
+
+def test_stopped_incremental_load_changes_nothing_and_reruns(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    incremental_load(spark, feed(spark, scratch, rows(6)), wh, None, LOAD_TIME)
+    before = counts(wh)
+
+    class Stop(RuntimeError):
+        pass
+
+    def stop(step):
+        if step == "fact_prices":
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME, on_step=stop)
+    assert counts(wh) == before
+    incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    assert counts(wh) == (6, 4, 2, 10)
+    assert sorted(r.fact_id for r in wh.read("fact_prices").collect()) == list(range(1, 11))
