@@ -51,6 +51,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_cache: list | None = None
 
     # --- commit log ----------------------------------------------------------
 
@@ -59,13 +60,24 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def _log_rows(self) -> list:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-            return log.orderBy("seq").collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        """The commit log, read once and kept until this object commits again.
+
+        One writer per warehouse is assumed (a load or the streaming loader);
+        ``refresh`` forgets the kept copy when another writer may have committed.
+        """
+        if self._log_cache is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+                self._log_cache = log.orderBy("seq").collect()
+            except Exception as e:
+                if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                    self._log_cache = []
+                else:
+                    raise
+        return self._log_cache
+
+    def refresh(self) -> None:
+        self._log_cache = None
 
     def versions(self) -> dict[str, list[str]]:
         """Current version paths of every table, oldest first."""
@@ -87,6 +99,7 @@ class Warehouse:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         record = [(seq, c.table, c.kind, c.path, load_id, now) for c in changes]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_cache = None
 
     # --- tables --------------------------------------------------------------
 
