@@ -271,6 +271,14 @@ def mirror_batch_only(raw: DataFrame, warehouse: Warehouse, mirror: Mirror) -> D
     return mirror.read("fact_prices")
 
 
+def create_star(warehouse: Warehouse) -> None:
+    """Create the four star tables, typed and empty, in one commit (a no-op for existing ones)."""
+    spark = warehouse.spark
+    missing = [t for t in STAR_TABLES if not warehouse.exists(t.name)]
+    if missing:
+        warehouse.replace({t.name: spark.createDataFrame([], t.schema) for t in missing})
+
+
 def truncate_star(warehouse: Warehouse) -> DataFrame:
     """Empty the four star tables in one commit; the next load numbers ids from 1."""
     names = [t.name for t in STAR_TABLES]

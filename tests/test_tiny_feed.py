@@ -174,3 +174,49 @@ def test_stopped_incremental_load_changes_nothing_and_reruns(spark, scratch):
     incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
     assert counts(wh) == (6, 4, 2, 10)
     assert sorted(r.fact_id for r in wh.read("fact_prices").collect()) == list(range(1, 11))
+
+
+def test_create_star_makes_typed_empty_tables(spark, scratch):
+    from pricewell.plans.load import create_star
+    from pricewell.schema import STAR_TABLES
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    create_star(wh)
+    for spec in STAR_TABLES:
+        df = wh.read(spec.name)
+        assert df.count() == 0 and df.schema == spec.schema
+
+
+def test_monthly_refresh_retries_and_ends_as_a_clean_run(spark, scratch, monkeypatch):
+    import pricewell.plans.jobs as jobs
+
+    raw = feed(spark, scratch, rows())
+    wh = Warehouse(spark, f"{scratch}/wh")
+    original = jobs.full_refresh_load
+    calls = []
+
+    def fails_once(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("made-up failure of the first attempt")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "full_refresh_load", fails_once)
+    mart = jobs.monthly_refresh(spark, raw, wh, None, LOAD_TIME, retries=2, delay_seconds=0)
+    assert len(calls) == 2
+    assert {tuple(r[:6]): str(r.average_price) for r in mart.collect()} == EXPECTED_MART
+    assert counts(wh) == (6, 4, 2, 10)
+
+
+def test_retries_are_bounded():
+    from pricewell.plans.jobs import with_retries
+
+    waits, calls = [], []
+
+    def always_fails():
+        calls.append(1)
+        raise RuntimeError("made-up failure")
+
+    with pytest.raises(RuntimeError):
+        with_retries(always_fails, retries=2, delay_seconds=300, sleep=waits.append)
+    assert len(calls) == 3 and waits == [300, 300]
