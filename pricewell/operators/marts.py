@@ -97,14 +97,12 @@ def _mart_from_parts(facts: DataFrame, dim_date: DataFrame | None, categories: D
     if dim_date is not None:
         days = F.broadcast(dim_date.select("date_key", "year", "month_name"))
         f = f.join(days, "date_key")
+    # The mean is rounded once per month group, before the category and county
+    # joins copy it to every repeated group.
     per_month = f.groupBy("commodity_name", "market_name", "year", "month_name").agg(
-        F.sum("price_per_kg").alias("_s"), F.count("price_per_kg").alias("_n")
-    )
-    return (
-        per_month.join(categories, "commodity_name")
-        .join(counties, "market_name")
-        .select(*MART_COLUMNS, exact_rounded_mean(F.col("_s"), F.col("_n")).alias("average_price"))
+        exact_rounded_mean(F.sum("price_per_kg"), F.count("price_per_kg")).alias("average_price")
     )
+    return per_month.join(categories, "commodity_name").join(counties, "market_name").select(*MART_COLUMNS, "average_price")
 
 
 def feed_monthly_mart(cleaned: DataFrame, typed: DataFrame) -> DataFrame:
