@@ -95,8 +95,11 @@ def feed_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_commodity_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = stored_star(spark, data_dir)
-    return marts.avg_commodity_prices(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
+    """The mart over the stored star, replacing the stored mart table; returns the stored mart."""
+    from pricewell.plans.jobs import build_marts
+
+    wh, _ = stored_warehouse(spark, data_dir, "mart")
+    return build_marts(spark, wh)
 
 
 def latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,11 @@ def star_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_cleaned_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.stg_cleaned_prices(stored_table(spark, data_dir, "fact_prices"))
+    """The staging view over the stored facts, published as ``stg_cleaned_prices``."""
+    from pricewell.plans.jobs import STAGING_VIEW
+
+    marts.stg_cleaned_prices(stored_table(spark, data_dir, "fact_prices")).createOrReplaceTempView(STAGING_VIEW)
+    return spark.table(STAGING_VIEW)
 
 
 def price_trend_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +193,20 @@ def run_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest stored fact date (null when no fact is stored)."""
+    """The greatest stored fact date: null when no fact is stored or the table is missing.
+
+    Any other read failure is raised, never taken for an empty warehouse.
+    """
+    from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
 
-    return stored_table(spark, data_dir, "fact_prices").agg(F.max("date_key").alias("mark"))
+    try:
+        facts = stored_table(spark, data_dir, "fact_prices")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([(None,)], "mark date")
+    return facts.agg(F.max("date_key").alias("mark"))
 
 
 def validate_load_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,3 +220,13 @@ def test_retries_are_bounded():
     with pytest.raises(RuntimeError):
         with_retries(always_fails, retries=2, delay_seconds=300, sleep=waits.append)
     assert len(calls) == 3 and waits == [300, 300]
+
+
+def test_high_water_mark_of_missing_table_is_null(spark, scratch):
+    assert tasks_high_water_mark(spark, scratch) is None
+
+
+def tasks_high_water_mark(spark, folder):
+    from pricewell import tasks
+
+    return tasks.high_water_mark_job(spark, folder).first().mark
