@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewell.session import materialize
+from pricewell.session import broadcast_if_small, materialize
 
 
 # Groups with more distinct values than this are narrowed with a sketch bracket
@@ -42,23 +42,52 @@ def exact_median(
     """
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    # The histogram is read three times below; it holds distinct values only,
-    # so it is written once to the checkpoint folder.
+    # The histogram is read more than once below; it holds distinct values
+    # only, so it is written once to the checkpoint folder.
     hist = materialize(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     per_group = hist.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d"))
 
-    # Sketch only the hot groups; when there are none, adaptive execution
-    # drops the empty semi-join and the second scan never runs.
-    hot = per_group.where(F.col("_d") > max_window_values).select(*keys)
+    ranks = per_group.withColumn("_r1", F.floor((F.col("n") + 1) / 2).cast("long")).withColumn(
+        "_r2", (F.floor(F.col("n") / 2) + 1).cast("long")
+    )
+    hot = materialize(per_group.where(F.col("_d") > max_window_values).select(*keys))
+    if hot.isEmpty():
+        no_bound = F.lit(None).cast("double")
+        stats = ranks.select(
+            *keys, "n", "_r1", "_r2", no_bound.alias("_lo"), no_bound.alias("_hi"), F.lit(0).cast("long").alias("_base")
+        )
+    else:
+        stats = _bracketed_stats(vals, hist, ranks, broadcast_if_small(hot), keys, accuracy)
+    cand = hist.join(stats, keys).where(
+        (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    )
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cand.withColumn("_cum", F.col("_base") + F.sum("_c").over(w))
+    return ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        (
+            (
+                F.min(F.when(F.col("_cum") >= F.col("_r1"), F.col("_v")))
+                + F.min(F.when(F.col("_cum") >= F.col("_r2"), F.col("_v")))
+            )
+            / 2.0
+        ).alias("median"),
+    )
+
+
+def _bracketed_stats(
+    vals: DataFrame, hist: DataFrame, ranks: DataFrame, hot: DataFrame, keys: list[str], accuracy: int
+) -> DataFrame:
+    """Per group: ranks, and for hot groups a checked sketch bracket with the count below it."""
     eps = 3.0 / accuracy
     lo_q, hi_q = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    sketch = (
-        vals.join(F.broadcast(hot), keys, "left_semi")
+    sketch = materialize(
+        vals.join(hot, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"))
     )
     bracket = (
-        hist.join(F.broadcast(sketch), keys)
+        hist.join(broadcast_if_small(sketch), keys)
         .groupBy(*keys)
         .agg(
             F.first(F.col("_b")[0]).alias("_lo"),
@@ -67,10 +96,8 @@ def exact_median(
             F.sum(F.when(F.col("_v") <= F.col("_b")[1], F.col("_c")).otherwise(0)).alias("_upto_hi"),
         )
     )
-    stats = (
-        per_group.join(bracket, keys, "left")
-        .withColumn("_r1", F.floor((F.col("n") + 1) / 2).cast("long"))
-        .withColumn("_r2", (F.floor(F.col("n") / 2) + 1).cast("long"))
+    return (
+        ranks.join(bracket, keys, "left")
         # A bracket must start below the lower middle rank and reach the upper
         # one; a group without a valid bracket is counted whole.
         .withColumn("_ok", F.coalesce((F.col("_below") < F.col("_r1")) & (F.col("_upto_hi") >= F.col("_r2")), F.lit(False)))
@@ -81,24 +108,9 @@ def exact_median(
             "_r2",
             F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
             F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
-            F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_base"),
+            F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).cast("long").alias("_base"),
         )
     )
-    cand = hist.join(stats, keys).where(
-        (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = cand.withColumn("_cum", F.col("_base") + F.sum("_c").over(w))
-    return ranked.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        (
-            (
-                F.min(F.when(F.col("_cum") >= F.col("_r1"), F.col("_v")))
-                + F.min(F.when(F.col("_cum") >= F.col("_r2"), F.col("_v")))
-            )
-            / 2.0
-        ).alias("median"),
-    )
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:

@@ -23,7 +23,7 @@ from pricewell.functions.text import joined_key
 from pricewell.operators import quality, star
 from pricewell.operators.cleaning import clean_prices
 from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, STAR_TABLES
-from pricewell.session import materialize, stage
+from pricewell.session import broadcast_if_small, materialize, stage
 from pricewell.sources.feed import read_price_feed
 from pricewell.sources.warehouse import Change, Mirror, Warehouse
 
@@ -74,7 +74,7 @@ class BatchPlan:
     def __init__(self, cleaned_batch: DataFrame):
         self.batch = stage(cleaned_batch, "load-batch")
         self.keys = materialize(quality.quarantine_keys(self.batch))
-        self.marked = stage(quality.mark_quarantine(self.batch, F.broadcast(self.keys)), "load-marked")
+        self.marked = stage(quality.mark_quarantine(self.batch, broadcast_if_small(self.keys)), "load-marked")
         self.accepted = self.marked.where(F.col("quarantine_rule").isNull()).drop("quarantine_rule")
         self.rejected = self.marked.where(F.col("quarantine_rule").isNotNull())
 

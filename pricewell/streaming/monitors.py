@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewell.plans.replay import deliveries_of
 from pricewell.sources.feed import read_price_feed
+from pricewell.session import broadcast_if_small, materialize
 from pricewell.sources.warehouse import Warehouse
 
 ARRIVALS = "feed_arrivals"
@@ -24,8 +25,8 @@ def arrival_stats(raw: DataFrame, prior_max=None) -> DataFrame:
     rows = raw.select(
         "received_at", "source_file", F.to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("date")
     )
-    dels = deliveries_of(rows, prior_max).select("received_at", "_mark")
-    j = rows.join(F.broadcast(dels), "received_at")
+    dels = materialize(deliveries_of(rows, prior_max).select("received_at", "_mark"))
+    j = rows.join(broadcast_if_small(dels), "received_at")
     late = F.col("_mark").isNotNull() & (F.col("date") <= F.col("_mark"))
     return j.groupBy("received_at").agg(
         F.max("source_file").alias("source_file"),
