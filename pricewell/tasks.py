@@ -65,14 +65,17 @@ def commodity_price_medians_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dim_commodity_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodity dimension a full refresh derives: distinct (name, category, unit) of the cleaned feed."""
     return star.dim_commodity_rows(cleaned_feed(spark, data_dir))
 
 
 def dim_market_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market dimension a full refresh derives: distinct (name, region, county) of the cleaned feed."""
     return star.dim_market_rows(cleaned_feed(spark, data_dir))
 
 
 def dim_date_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension a full refresh derives: one row per observed day, not a calendar."""
     return star.dim_date_rows(cleaned_feed(spark, data_dir))
 
 
@@ -103,11 +106,13 @@ def avg_commodity_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty newest rows of the stored star join, ties broken on every column."""
     s = stored_star(spark, data_dir)
     return marts.latest_prices(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
 
 
 def star_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored fact joined to its date, market and commodity rows by name, fanning out as stored."""
     s = stored_star(spark, data_dir)
     return marts.star_join(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
 
@@ -121,10 +126,12 @@ def stg_cleaned_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_trend_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price-per-kg series per commodity with month-on-month change, for trend charts."""
     return marts.price_trend_series(stored_table(spark, data_dir, "fact_prices"))
 
 
 def latest_price_per_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent stored price of each commodity in each market."""
     return marts.latest_price_per_market(stored_table(spark, data_dir, "fact_prices"))
 
 
@@ -250,18 +257,21 @@ def _stored_names() -> dict[str, str]:
 
 
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored key values held by two or more rows, for every declared unique or primary key."""
     from pricewell.operators.quality import check_unique
 
     return check_unique(stored_star(spark, data_dir), _stored_names())
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per required column of the stored star, how many rows miss it."""
     from pricewell.operators.quality import check_not_null
 
     return check_not_null(stored_star(spark, data_dir), _stored_names())
 
 
 def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts whose day has no date dimension row."""
     from pricewell.operators.quality import check_foreign_key
 
     s = stored_star(spark, data_dir)
@@ -269,18 +279,21 @@ def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored text longer, and decimals larger, than their declared column types allow."""
     from pricewell.operators.quality import check_bounds
 
     return check_bounds(stored_star(spark, data_dir), _stored_names())
 
 
 def category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(commodity, unit) pairs labelled with several categories, which would break the dimension key."""
     from pricewell.operators.quality import category_conflicts
 
     return category_conflicts(cleaned_feed(spark, data_dir))
 
 
 def market_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market names stored for several locations, which make the name join repeat facts."""
     from pricewell.operators.quality import market_name_collisions
 
     s = stored_star(spark, data_dir)
@@ -288,6 +301,7 @@ def market_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts the name-based star join drops, with the dimension they miss."""
     from pricewell.operators.quality import fact_orphans
 
     s = stored_star(spark, data_dir)
@@ -295,30 +309,35 @@ def fact_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_per_kg_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts whose price per kg differs from the staging view's recomputation."""
     from pricewell.operators.quality import price_per_kg_mismatch
 
     return price_per_kg_mismatch(stored_table(spark, data_dir, "fact_prices"))
 
 
 def duplicate_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows delivered more than once in identical form, with their copy counts."""
     from pricewell.operators.audits import duplicate_observations
 
     return duplicate_observations(raw_feed(spark, data_dir))
 
 
 def price_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations that arrive again in later export files, with the latest price text."""
     from pricewell.operators.audits import price_revisions
 
     return price_revisions(raw_feed(spark, data_dir))
 
 
 def unit_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw unit label with its row count and the weight the loader gives it."""
     from pricewell.operators.audits import unit_weights
 
     return unit_weights(raw_feed(spark, data_dir))
 
 
 def unit_weights_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit list with corrected gram and millilitre weights beside the loader's."""
     from pricewell.operators.audits import unit_weights_corrected
 
     return unit_weights_corrected(raw_feed(spark, data_dir))
@@ -348,18 +367,21 @@ def market_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_commodity_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch medians of raw prices per commodity, with a stated rank error."""
     from pricewell.operators.approx import approx_commodity_medians
 
     return approx_commodity_medians(typed_feed(spark, data_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch deciles and quartiles of stored price per kg per commodity."""
     from pricewell.operators.approx import approx_price_quantiles
 
     return approx_price_quantiles(stored_table(spark, data_dir, "fact_prices"))
 
 
 def approx_distinct_markets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct markets per commodity, exact for small counts."""
     from pricewell.operators.approx import approx_distinct_markets
 
     return approx_distinct_markets(typed_feed(spark, data_dir))
@@ -390,6 +412,7 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_commodity_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity tuples of the incremental batch whose (name, unit) key is not stored."""
     from pricewell.schema import DIM_COMMODITY
 
     cand = star.dim_commodity_rows(_batch(spark, data_dir))
@@ -397,6 +420,7 @@ def new_commodity_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_market_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market tuples of the incremental batch whose key is not stored."""
     from pricewell.schema import DIM_MARKET
 
     cand = star.dim_market_rows(_batch(spark, data_dir))
@@ -404,6 +428,7 @@ def new_market_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_date_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the incremental batch missing from the stored date dimension."""
     from pricewell.schema import DIM_DATE
 
     cand = star.dim_date_rows(_batch(spark, data_dir))
