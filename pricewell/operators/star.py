@@ -76,15 +76,19 @@ def assign_dense_ids(
 ) -> DataFrame:
     """Ids start_after+1 .. start_after+n in the given order, without gaps.
 
-    The rows are range-partitioned and sorted (a hot key is split across
-    partitions by the sampler), written to the checkpoint folder so every read
-    sees the same partitions, then numbered as partition offset + position in
-    the partition. Only a per-partition count table is aggregated; no window
-    runs over the data itself.
+    The rows are range-partitioned and sorted, written to the checkpoint
+    folder so every read sees the same partitions, then numbered as partition
+    offset + position in the partition. Only a per-partition count table is
+    aggregated; no window runs over the data itself. A range partitioner
+    cannot split one key value, so each row's position in its input is added
+    as a last sort key: the bounds then cut through a day (or a group of
+    identical rows) holding a third of the batch. Callers pass a stored or
+    checkpointed frame, so that position is the same on every read.
     """
     from pricewell.session import materialize
 
-    ordered = materialize(df.orderBy(*order_by))
+    tie = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = materialize(tie.orderBy(*order_by, F.col("_tie"))).drop("_tie")
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
