@@ -92,31 +92,39 @@ def _row_id(spec: TableSpec) -> Column:
     return F.col(spec.id_column).cast("string")
 
 
+def _violation(column: str, length: Column) -> Column:
+    return F.struct(F.lit(column).alias("column_name"), length.alias("value_length"))
+
+
 def check_bounds(tables: dict[str, DataFrame], names: dict[str, str] | None = None) -> DataFrame:
-    """Stored text longer than its column allows, and decimals outside their type."""
+    """Stored text longer than its column allows, and decimals outside their type.
+
+    One pass per table: every bound of a row is tested in one projection, the
+    violations are collected into an array and exploded, so the fact table is
+    scanned once however many columns are checked.
+    """
     names = names or {t: t for t in tables}
     out = []
     for spec in (DIM_COMMODITY, DIM_MARKET, DIM_DATE, FACT_PRICES):
         df = tables[spec.name]
-        rid = _row_id(spec)
-        for col, limit in spec.text_limits.items():
-            out.append(
-                df.where(F.char_length(col) > limit).select(
-                    F.lit(names[spec.name]).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    rid.alias("row_id"),
-                    F.char_length(col).cast("int").alias("value_length"),
-                )
-            )
-        for col, limit in spec.decimal_limits.items():
-            out.append(
-                df.where(F.abs(F.col(col)) >= F.lit(limit)).select(
-                    F.lit(names[spec.name]).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    rid.alias("row_id"),
-                    F.lit(None).cast("int").alias("value_length"),
-                )
+        checks = [
+            F.when(F.char_length(col) > limit, _violation(col, F.char_length(col).cast("int")))
+            for col, limit in spec.text_limits.items()
+        ] + [
+            F.when(F.abs(F.col(col)) >= F.lit(limit), _violation(col, F.lit(None).cast("int")))
+            for col, limit in spec.decimal_limits.items()
+        ]
+        broken = df.select(
+            _row_id(spec).alias("row_id"), F.filter(F.array(*checks), lambda v: v.isNotNull()).alias("_v")
+        ).where(F.size("_v") > 0)
+        out.append(
+            broken.select("row_id", F.explode("_v").alias("_v")).select(
+                F.lit(names[spec.name]).alias("table_name"),
+                F.col("_v.column_name").alias("column_name"),
+                "row_id",
+                F.col("_v.value_length").alias("value_length"),
             )
+        )
     return _union(out)
 
 

@@ -46,6 +46,9 @@ FAST = [
     "price_revisions",
     "unit_weights_corrected",
     "validate_load_batch",
+    "check_bounds",
+    "mirror_overwrite",
+    "truncate_star",
 ]
 
 
