@@ -18,7 +18,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -60,7 +60,7 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def _log_rows(self) -> list:
-        """The commit log, read once and kept until this object commits again.
+        """The commit log, read once and then kept up to date by this object's commits.
 
         One writer per warehouse is assumed (a load or the streaming loader);
         ``refresh`` forgets the kept copy when another writer may have committed.
@@ -99,7 +99,8 @@ class Warehouse:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         record = [(seq, c.table, c.kind, c.path, load_id, now) for c in changes]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_cache = None
+        # This object wrote the record, so it extends its copy instead of reading the log again.
+        self._log_cache = list(rows) + [Row(**dict(zip(COMMIT_SCHEMA.names, r))) for r in record]
 
     # --- tables --------------------------------------------------------------
 
