@@ -82,10 +82,13 @@ class BatchPlan:
         return star.DIMENSION_BUILDERS[table](self.batch)
 
     def row_counts(self) -> tuple[int, int]:
-        """(kept rows, rows rejected by any rule) in one pass."""
+        """(kept rows, rows rejected by any rule) in one pass; also notes the accepted rows' last day."""
         r = self.marked.agg(
-            F.count(F.lit(1)).alias("n"), F.count("quarantine_rule").alias("q")
+            F.count(F.lit(1)).alias("n"),
+            F.count("quarantine_rule").alias("q"),
+            F.max(F.when(F.col("quarantine_rule").isNull(), F.col("date_key").cast("date"))).alias("d"),
         ).first()
+        self.last_day = r.d
         return int(r.n), int(r.q)
 
     def tuple_counts(self) -> dict[str, int]:
@@ -144,7 +147,8 @@ def full_refresh_load(
     facts = star.number_facts(star.fact_rows(plan.accepted), 0, created)
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_kept - n_rejected)]
 
-    changes = [Change(t, "replace", warehouse.write_version(t, df)) for t, df in (tables | {"fact_prices": facts}).items()]
+    changes = [Change(t, "replace", warehouse.write_version(t, df)) for t, df in tables.items()]
+    changes.append(Change("fact_prices", "replace", warehouse.write_version("fact_prices", facts), plan.last_day))
     warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:
         mirror_star(warehouse, mirror)
@@ -222,7 +226,7 @@ def incremental_load(
     n_facts = n_kept - n_rejected
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_facts)]
     if n_facts:
-        changes.append(Change("fact_prices", "append", warehouse.write_version("fact_prices", facts)))
+        changes.append(Change("fact_prices", "append", warehouse.write_version("fact_prices", facts), plan.last_day))
         on_step("fact_prices")
     warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:

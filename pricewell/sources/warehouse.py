@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from pricewell.schema import SPECS
 
@@ -32,17 +32,23 @@ COMMIT_SCHEMA = StructType(
         StructField("path", StringType(), True),
         StructField("load_id", StringType(), True),
         StructField("committed_at", TimestampType(), False),
+        StructField("max_date", DateType(), True),
     ]
 )
 
 
 @dataclass(frozen=True)
 class Change:
-    """One table change in a commit: replace the table, append to it, or empty it."""
+    """One table change in a commit: replace the table, append to it, or empty it.
+
+    ``max_date`` records the greatest date_key of a fact version, so the
+    high-water mark is read from the log instead of scanning the facts.
+    """
 
     table: str
     kind: str
     path: str | None
+    max_date: _dt.date | None = None
 
 
 class Warehouse:
@@ -97,7 +103,7 @@ class Warehouse:
         rows = self._log_rows()
         seq = (rows[-1].seq if rows else 0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        record = [(seq, c.table, c.kind, c.path, load_id, now) for c in changes]
+        record = [(seq, c.table, c.kind, c.path, load_id, now, c.max_date) for c in changes]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         # This object wrote the record, so it extends its copy instead of reading the log again.
         self._log_cache = list(rows) + [Row(**dict(zip(COMMIT_SCHEMA.names, r))) for r in record]
@@ -145,9 +151,25 @@ class Warehouse:
     # --- scalar reads --------------------------------------------------------
 
     def high_water_mark(self):
-        """Greatest stored fact date_key, or None when no fact is stored."""
+        """Greatest stored fact date_key, or None when no fact is stored.
+
+        Taken from the dates recorded with each current fact version when all
+        have one (no scan); a version adopted from elsewhere is scanned.
+        """
         if not self.exists("fact_prices"):
             return None
+        marks: list = []
+        for r in self._log_rows():
+            if r.table_name != "fact_prices":
+                continue
+            if r.kind in ("replace", "empty"):
+                marks = []
+            if r.kind in ("replace", "append") and r.path:
+                marks.append(r.max_date)
+        if not marks:
+            return None
+        if all(m is not None for m in marks):
+            return max(marks)
         return self.read("fact_prices").agg(F.max("date_key")).first()[0]
 
     def max_id(self, table: str) -> int:

@@ -81,7 +81,8 @@ class StreamingLoader:
             facts, [F.col(DELIVERY).asc(), F.col("date_key").asc_nulls_first()], "fact_id", wh.max_id("fact_prices")
         )
         stored = numbered.withColumn("created_at", F.col("received_at").cast("timestamp_ntz")).select(*FACT_PRICES.columns)
-        changes.append(Change("fact_prices", "append", wh.write_version("fact_prices", stored)))
+        last_day = accepted.agg(F.max(F.col("date_key").cast("date"))).first()[0]
+        changes.append(Change("fact_prices", "append", wh.write_version("fact_prices", stored), last_day))
         partials = monthly_partials(stored)
         changes.append(Change(MONTHLY_PARTIALS, "append", wh.write_version(MONTHLY_PARTIALS, partials)))
         rejected = result.rejected.withColumn("load_id", F.lit(load_id))

@@ -230,3 +230,14 @@ def tasks_high_water_mark(spark, folder):
     from pricewell import tasks
 
     return tasks.high_water_mark_job(spark, folder).first().mark
+
+
+def test_high_water_mark_comes_from_the_commit_log(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    incremental_load(spark, feed(spark, scratch, rows(6)), wh, None, LOAD_TIME)
+    assert wh.high_water_mark() == dt.date(2024, 1, 15)
+    incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    assert wh.high_water_mark() == dt.date(2024, 2, 15)
+    # A fresh object reads the same mark back from the stored log.
+    assert Warehouse(spark, f"{scratch}/wh").high_water_mark() == dt.date(2024, 2, 15)
+    assert all(r.max_date is not None for r in wh._log_rows() if r.table_name == "fact_prices")
