@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pricewell.functions.text import joined_key
 from pricewell.operators import quality, star
 from pricewell.operators.cleaning import clean_prices
-from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, STAR_TABLES
+from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, SPECS, STAR_TABLES
 from pricewell.session import broadcast_if_small, materialize, stage
 from pricewell.sources.feed import read_price_feed
 from pricewell.sources.warehouse import Change, Mirror, Warehouse
@@ -147,8 +147,16 @@ def full_refresh_load(
     facts = star.number_facts(star.fact_rows(plan.accepted), 0, created)
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_kept - n_rejected)]
 
-    changes = [Change(t, "replace", warehouse.write_version(t, df)) for t, df in tables.items()]
-    changes.append(Change("fact_prices", "replace", warehouse.write_version("fact_prices", facts), plan.last_day))
+    written = {spec.name: n_tuples[spec.name] - n_bad_tuples[spec.name] for spec in DIMENSIONS}
+    changes = [
+        Change(t, "replace", warehouse.write_version(t, df), max_id=written[t] if SPECS[t].id_column else None)
+        for t, df in tables.items()
+    ]
+    changes.append(
+        Change(
+            "fact_prices", "replace", warehouse.write_version("fact_prices", facts), plan.last_day, n_kept - n_rejected
+        )
+    )
     warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:
         mirror_star(warehouse, mirror)
@@ -196,7 +204,7 @@ def incremental_load(
         return LoadResult(load_id, empty, _count_rows(counts, spark), plan.rejected, False)
 
     n_tuples = plan.tuple_counts()
-    appended: dict[str, DataFrame] = {}
+    appended: dict[str, tuple[DataFrame, int]] = {}
     for spec in DIMENSIONS:
         # Stored before any append, so later reads of the growing table cannot change it.
         new = materialize(star.new_dimension_rows(plan.candidates(spec.name), warehouse.read(spec.name), spec))
@@ -216,17 +224,21 @@ def incremental_load(
         ]
         if n_new - n_bad:
             kept = _without_quarantined(new, plan.keys, spec.name)
-            appended[spec.name] = star.number_dimension(kept, spec, warehouse.max_id(spec.name))
+            start = warehouse.max_id(spec.name)
+            appended[spec.name] = (star.number_dimension(kept, spec, start), start + n_new - n_bad)
     changes: list[Change] = []
-    for name, rows in appended.items():
-        changes.append(Change(name, "append", warehouse.write_version(name, rows)))
+    for name, (rows, last_id) in appended.items():
+        last = last_id if SPECS[name].id_column else None
+        changes.append(Change(name, "append", warehouse.write_version(name, rows), max_id=last))
         on_step(name)
 
-    facts = star.number_facts(star.fact_rows(plan.accepted), warehouse.max_id("fact_prices"), created)
+    first_fact = warehouse.max_id("fact_prices")
+    facts = star.number_facts(star.fact_rows(plan.accepted), first_fact, created)
     n_facts = n_kept - n_rejected
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_facts)]
     if n_facts:
-        changes.append(Change("fact_prices", "append", warehouse.write_version("fact_prices", facts), plan.last_day))
+        version = warehouse.write_version("fact_prices", facts)
+        changes.append(Change("fact_prices", "append", version, plan.last_day, first_fact + n_facts))
         on_step("fact_prices")
     warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:

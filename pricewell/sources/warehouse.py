@@ -33,6 +33,7 @@ COMMIT_SCHEMA = StructType(
         StructField("load_id", StringType(), True),
         StructField("committed_at", TimestampType(), False),
         StructField("max_date", DateType(), True),
+        StructField("max_id", LongType(), True),
     ]
 )
 
@@ -41,14 +42,16 @@ COMMIT_SCHEMA = StructType(
 class Change:
     """One table change in a commit: replace the table, append to it, or empty it.
 
-    ``max_date`` records the greatest date_key of a fact version, so the
-    high-water mark is read from the log instead of scanning the facts.
+    ``max_date`` records the greatest date_key of a fact version and
+    ``max_id`` the greatest id of a version, so the high-water mark and the
+    next ids are read from the log instead of scanning the tables.
     """
 
     table: str
     kind: str
     path: str | None
     max_date: _dt.date | None = None
+    max_id: int | None = None
 
 
 class Warehouse:
@@ -103,7 +106,7 @@ class Warehouse:
         rows = self._log_rows()
         seq = (rows[-1].seq if rows else 0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        record = [(seq, c.table, c.kind, c.path, load_id, now, c.max_date) for c in changes]
+        record = [(seq, c.table, c.kind, c.path, load_id, now, c.max_date, c.max_id) for c in changes]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         # This object wrote the record, so it extends its copy instead of reading the log again.
         self._log_cache = list(rows) + [Row(**dict(zip(COMMIT_SCHEMA.names, r))) for r in record]
@@ -141,8 +144,22 @@ class Warehouse:
         self.commit([Change(table, "append", self.write_version(table, df))], load_id)
 
     def adopt(self, tables: dict[str, str]) -> None:
-        """Make existing Parquet paths the current versions, without copying."""
-        self.commit([Change(t, "replace", p) for t, p in tables.items()])
+        """Make existing Parquet paths the current versions, without copying.
+
+        Their greatest id (and, for facts, greatest day) are computed once
+        here and recorded, so later loads never scan them for these.
+        """
+        changes = []
+        for t, p in tables.items():
+            spec = SPECS.get(t)
+            aggs = []
+            if spec is not None and spec.id_column:
+                aggs.append(F.max(spec.id_column).cast("long").alias("max_id"))
+            if t == "fact_prices":
+                aggs.append(F.max("date_key").alias("max_date"))
+            r = self.spark.read.parquet(p).agg(*aggs).first().asDict() if aggs else {}
+            changes.append(Change(t, "replace", p, r.get("max_date"), r.get("max_id")))
+        self.commit(changes)
 
     def empty(self, tables: list[str]) -> None:
         """Empty several tables in one commit; ids restart because they follow the maximum."""
@@ -150,6 +167,18 @@ class Warehouse:
 
     # --- scalar reads --------------------------------------------------------
 
+    def _recorded(self, table: str, field: str) -> list:
+        """The recorded value of ``field`` for each current version of ``table``."""
+        values: list = []
+        for r in self._log_rows():
+            if r.table_name != table:
+                continue
+            if r.kind in ("replace", "empty"):
+                values = []
+            if r.kind in ("replace", "append") and r.path:
+                values.append(r[field])
+        return values
+
     def high_water_mark(self):
         """Greatest stored fact date_key, or None when no fact is stored.
 
@@ -158,14 +187,7 @@ class Warehouse:
         """
         if not self.exists("fact_prices"):
             return None
-        marks: list = []
-        for r in self._log_rows():
-            if r.table_name != "fact_prices":
-                continue
-            if r.kind in ("replace", "empty"):
-                marks = []
-            if r.kind in ("replace", "append") and r.path:
-                marks.append(r.max_date)
+        marks = self._recorded("fact_prices", "max_date")
         if not marks:
             return None
         if all(m is not None for m in marks):
@@ -173,9 +195,15 @@ class Warehouse:
         return self.read("fact_prices").agg(F.max("date_key")).first()[0]
 
     def max_id(self, table: str) -> int:
+        """Greatest stored id of a table (0 when empty), from the log when recorded."""
         spec = SPECS[table]
         if spec.id_column is None or not self.exists(table):
             return 0
+        ids = self._recorded(table, "max_id")
+        if not ids:
+            return 0
+        if all(i is not None for i in ids):
+            return max(ids)
         v = self.read(table).agg(F.max(spec.id_column)).first()[0]
         return int(v) if v is not None else 0
 

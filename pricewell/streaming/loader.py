@@ -71,18 +71,23 @@ class StreamingLoader:
         for spec in DIMENSIONS:
             cand = star.DIMENSION_BUILDERS[spec.name](dim_rows)
             new = materialize(star.new_dimension_rows(cand, wh.read(spec.name), spec))
-            if not new.isEmpty():
-                rows = star.number_dimension(new, spec, wh.max_id(spec.name))
-                changes.append(Change(spec.name, "append", wh.write_version(spec.name, rows)))
+            n_new = new.count()
+            if n_new:
+                start = wh.max_id(spec.name)
+                rows = star.number_dimension(new, spec, start)
+                last = start + n_new if spec.id_column else None
+                changes.append(Change(spec.name, "append", wh.write_version(spec.name, rows), max_id=last))
         self.on_step("dimensions")
 
         facts = star.fact_rows(accepted, carry=("received_at", DELIVERY))
+        first_fact = wh.max_id("fact_prices")
         numbered = star.assign_dense_ids(
-            facts, [F.col(DELIVERY).asc(), F.col("date_key").asc_nulls_first()], "fact_id", wh.max_id("fact_prices")
+            facts, [F.col(DELIVERY).asc(), F.col("date_key").asc_nulls_first()], "fact_id", first_fact
         )
         stored = numbered.withColumn("created_at", F.col("received_at").cast("timestamp_ntz")).select(*FACT_PRICES.columns)
-        last_day = accepted.agg(F.max(F.col("date_key").cast("date"))).first()[0]
-        changes.append(Change("fact_prices", "append", wh.write_version("fact_prices", stored), last_day))
+        r = accepted.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("date_key").cast("date")).alias("d")).first()
+        version = wh.write_version("fact_prices", stored)
+        changes.append(Change("fact_prices", "append", version, r.d, first_fact + r.n))
         partials = monthly_partials(stored)
         changes.append(Change(MONTHLY_PARTIALS, "append", wh.write_version(MONTHLY_PARTIALS, partials)))
         rejected = result.rejected.withColumn("load_id", F.lit(load_id))

@@ -241,3 +241,13 @@ def test_high_water_mark_comes_from_the_commit_log(spark, scratch):
     # A fresh object reads the same mark back from the stored log.
     assert Warehouse(spark, f"{scratch}/wh").high_water_mark() == dt.date(2024, 2, 15)
     assert all(r.max_date is not None for r in wh._log_rows() if r.table_name == "fact_prices")
+
+
+def test_max_ids_come_from_the_commit_log(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    full_refresh_load(spark, feed(spark, scratch, rows(6)), wh, None, LOAD_TIME)
+    incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    for table, col in (("dim_commodity", "commodity_id"), ("dim_market", "market_id"), ("fact_prices", "fact_id")):
+        recorded = [r.max_id for r in wh._log_rows() if r.table_name == table and r.path]
+        assert all(v is not None for v in recorded)
+        assert wh.max_id(table) == wh.read(table).agg(F.max(col)).first()[0]
