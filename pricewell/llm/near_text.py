@@ -8,8 +8,9 @@ both whole shingle sets have been compared.
 
 Large groups never meet in one task. Documents with equal sets are one class
 from the start. In every bucket, all members are first compared with one of
-them only; what those links leave apart is compared again until every pair
-that shares a bucket is either in one component or was compared.
+them only. Then small buckets compare every pair that no link joins yet, and
+large ones compare what is left with other members, one at a time, until a
+round over all buckets finds no link any more.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ MISS = 0.002
 # Slots of the filter that keeps texts without a candidate partner out of the
 # comparison: at most this many rows are ever broadcast.
 SLOTS = 1 << 20
-# Rounds of one-against-the-bucket comparison before all remaining pairs are taken.
-STAR_ROUNDS = 4
+# In buckets up to this size every pair is compared that no link joins yet. In
+# larger ones all members are compared with one hub after another, until a
+# round over all buckets finds no link any more.
+ALL_PAIRS_SIZE = 32
 
 
 def collections_needed(threshold: float, hashes: int = HASHES, miss: float = MISS) -> int:
@@ -201,36 +204,34 @@ def near_duplicate_texts(
 
     tried = stage(buckets.where("id <> hub").select(*ordered("id", "hub")).distinct(), "pairs")
     links = confirm(tried)
-    for turn_no in range(STAR_ROUNDS + 1):
-        groups = stage(connected_components(links), "groups")
+    groups = stage(connected_components(links), "groups")
+    turn_no = 0
+    while True:
         placed = buckets.select("key", "id").join(groups.withColumnRenamed("a", "id"), "id", "left")
         placed = placed.select("key", "id", F.coalesce("root", "id").alias("root"))
-        split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        apart = materialize(placed.join(split.select("key"), "key", "left_semi"))
-        sizes = apart.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
-        work = (
-            sizes.agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("twice"), F.sum("n").alias("n"))
-            .agg(F.sum("twice") / 2, F.sum("n"))
-            .first()
+        order = F.struct(F.xxhash64("id", "key", F.lit(turn_no)).alias("h"), "id", "root")
+        split = placed.groupBy("key").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"), F.min(order).alias("hub")
         )
-        if not work[1]:
-            break
-        if turn_no < STAR_ROUNDS and work[0] > 4 * work[1]:
-            order = F.struct(F.xxhash64("id", "key", F.lit(turn_no)).alias("h"), "id", "root")
-            hubs = apart.groupBy("key").agg(F.min(order).alias("hub"))
-            found = apart.join(hubs, "key").where("root <> hub.root").select(*ordered("id", "hub.id"))
-        else:
-            turn_no = STAR_ROUNDS
-            other = apart.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
-            found = (
-                apart.join(other, "key").where("id < other AND root <> other_root").select(*ordered("id", "other"))
-            )
+        split = split.where("low < high").select("key", "size", "hub")
+        # Large buckets: whoever isn't linked with the bucket's new hub is compared with it.
+        large = split.where(F.col("size") > ALL_PAIRS_SIZE)
+        apart = placed.join(large, [placed["key"] == large["key"], F.col("root") != F.col("hub.root")])
+        found = apart.select(*ordered("id", "hub.id"))
+        if turn_no == 0:
+            # Small buckets: every pair that no link joins yet, once.
+            small = placed.join(split.where(F.col("size") <= ALL_PAIRS_SIZE).select("key"), "key", "left_semi")
+            small = materialize(small)
+            other = small.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
+            pairs = small.join(other, [small["key"] == other["key"], F.expr("id < other AND root <> other_root")])
+            found = found.unionByName(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
         new = stage(found.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         more = confirm(new)
-        if turn_no == STAR_ROUNDS:
-            groups = stage(connected_components(links.unionByName(more)), "groups")
+        turn_no += 1
+        if more.isEmpty():
             break
         tried, links = tried.unionByName(new), links.unionByName(more)
+        groups = stage(connected_components(links), "groups")
 
     # Ids that repeat with different texts are linked by the id itself.
     named = classes.select("key1", "key2", "id").join(groups.withColumnRenamed("a", "id"), "id", "left")
