@@ -7,10 +7,10 @@ need. Documents that share a key are candidates, and a link counts only after
 both whole shingle sets have been compared.
 
 Large groups never meet in one task. Documents with equal sets are one class
-from the start. In every bucket, all members are first compared with one of
-them only. Then small buckets compare every pair that no link joins yet, and
-large ones compare what is left with other members, one at a time, until a
-round over all buckets finds no link any more.
+from the start. Then the members of each bucket are compared with a few hubs, one
+after another, which gathers large groups. What is still apart in small buckets
+is compared pair by pair, and in large ones with hubs of every single bucket,
+until a pass finds no link any more.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ MISS = 0.002
 # Slots of the filter that keeps texts without a candidate partner out of the
 # comparison: at most this many rows are ever broadcast.
 SLOTS = 1 << 20
-# In buckets up to this size every pair is compared that no link joins yet. In
-# larger ones all members are compared with one hub after another, until a
-# round over all buckets finds no link any more.
+# In buckets up to this size every pair is compared in the end that no link joins.
 ALL_PAIRS_SIZE = 32
+# Rounds of comparison with hubs before that; they gather large groups.
+HUB_ROUNDS = 4
 
 
 def collections_needed(threshold: float, hashes: int = HASHES, miss: float = MISS) -> int:
@@ -190,48 +190,63 @@ def near_duplicate_texts(
     )
 
     keyed = classes.select(F.explode(_table_keys(F.col("minhashes"), collections)).alias("key"), "id")
-    # The member with the least hash is the one its bucket is compared with; two
-    # orders, by the key's parity, so that one odd choice doesn't decide alone.
-    turn = F.struct(F.xxhash64("id", F.pmod("key", F.lit(2))).alias("h"), "id")
-    shared = keyed.groupBy("key").agg(F.min(turn)["id"].alias("hub"), F.count("*").alias("size")).where("size > 1")
-    buckets = stage(keyed.join(shared.select("key", "hub"), "key").distinct(), "buckets")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stage(keyed.join(shared, "key"), "buckets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         return stage(_confirmed(pairs, rows, classes, id_type, width, percent, agree), "links")
 
-    def ordered(a: str, b: str) -> DataFrame:
-        return (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-    tried = stage(buckets.where("id <> hub").select(*ordered("id", "hub")).distinct(), "pairs")
-    links = confirm(tried)
-    groups = stage(connected_components(links), "groups")
-    turn_no = 0
-    while True:
-        placed = buckets.select("key", "id").join(groups.withColumnRenamed("a", "id"), "id", "left")
-        placed = placed.select("key", "id", F.coalesce("root", "id").alias("root"))
-        order = F.struct(F.xxhash64("id", "key", F.lit(turn_no)).alias("h"), "id", "root")
-        split = placed.groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"), F.min(order).alias("hub")
-        )
-        split = split.where("low < high").select("key", "size", "hub")
-        # Large buckets: whoever isn't linked with the bucket's new hub is compared with it.
-        large = split.where(F.col("size") > ALL_PAIRS_SIZE)
-        apart = placed.join(large, [placed["key"] == large["key"], F.col("root") != F.col("hub.root")])
-        found = apart.select(*ordered("id", "hub.id"))
-        if turn_no == 0:
-            # Small buckets: every pair that no link joins yet, once.
-            small = placed.join(split.where(F.col("size") <= ALL_PAIRS_SIZE).select("key"), "key", "left_semi")
-            small = materialize(small)
-            other = small.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
-            pairs = small.join(other, [small["key"] == other["key"], F.expr("id < other AND root <> other_root")])
-            found = found.unionByName(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    def with_roots(groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return buckets.withColumn("root", F.col("id"))
+        placed = buckets.join(groups.withColumnRenamed("a", "id"), "id", "left")
+        return placed.withColumn("root", F.coalesce("root", "id"))
+
+    def with_hubs(placed: DataFrame, order: Column) -> DataFrame:
+        """Members of buckets that hold several components, with a hub of another one."""
+        first = F.min(F.struct(order.alias("h"), "id", "root")).alias("hub")
+        split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), first)
+        split = split.where("low < high").select(F.col("key").alias("hub_key"), "hub")
+        return placed.join(split, (F.col("key") == F.col("hub_key")) & (F.col("root") != F.col("hub.root")))
+
+    tried = links = groups = None
+    more = True
+    turn = 0
+    while more and turn < HUB_ROUNDS:
+        # One order for all buckets, so that a group's buckets agree on few hubs,
+        # and each member is compared with two of them at most.
+        apart = with_hubs(with_roots(groups), F.xxhash64("id", F.lit(turn)))
+        few = apart.groupBy("id").agg(F.min("hub").alias("first"), F.max("hub").alias("last"))
+        found = few.select("id", F.explode(F.array("first.id", "last.id")).alias("hub_id"))
+        found = found.select(*ordered("id", "hub_id")).distinct()
+        new = stage(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "pairs")
+        fresh = confirm(new)
+        more = not fresh.isEmpty()
+        tried = new if tried is None else tried.unionByName(new)
+        links = fresh if links is None else links.unionByName(fresh)
+        groups = stage(connected_components(links), "groups") if more or groups is None else groups
+        turn += 1
+
+    # Few members are left apart now. In small buckets each is compared with all
+    # others, in large ones with a hub that each bucket picks by itself. Links
+    # found so can show up more, so this goes on until a pass finds none.
+    more = True
+    while more:
+        placed = with_roots(groups)
+        hubs = with_hubs(placed.where(F.col("size") > ALL_PAIRS_SIZE), F.xxhash64("id", "key", F.lit(turn)))
+        small = placed.where(F.col("size") <= ALL_PAIRS_SIZE)
+        other = small.select(F.col("key").alias("k"), F.col("id").alias("other"), F.col("root").alias("other_root"))
+        pairs = small.join(other, F.expr("key = k AND id < other AND root <> other_root"))
+        found = hubs.select(*ordered("id", "hub.id")).unionByName(pairs.select(*ordered("id", "other")))
         new = stage(found.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        more = confirm(new)
-        turn_no += 1
-        if more.isEmpty():
-            break
-        tried, links = tried.unionByName(new), links.unionByName(more)
-        groups = stage(connected_components(links), "groups")
+        fresh = confirm(new)
+        more = not fresh.isEmpty()
+        tried, links = tried.unionByName(new), links.unionByName(fresh)
+        groups = stage(connected_components(links), "groups") if more else groups
+        turn += 1
 
     # Ids that repeat with different texts are linked by the id itself.
     named = classes.select("key1", "key2", "id").join(groups.withColumnRenamed("a", "id"), "id", "left")
