@@ -247,31 +247,13 @@ def validate_load_batch(cleaned: DataFrame) -> DataFrame:
     return quarantine_keys(cleaned)
 
 
-def mark_quarantine(cleaned: DataFrame, keys: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned rows with ``quarantine_rule``: the first rule the row breaks, or null.
+def mark_quarantine(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows with ``quarantine_rule``: the fact rule the row breaks, or null.
 
-    The fact rule is tested on the row itself. Dimension rules belong to whole
-    tuples and are looked up by key text in the rejected-tuple table, which is
-    small and is broadcast by adaptive execution.
+    Facts hold neither category nor unit, so a price stays valid when its
+    commodity or market tuple is rejected from a dimension.
     """
-    tagged = cleaned.withColumns(
-        {
-            "_ck": joined_key("commodity_name", "unit", "category"),
-            "_mk": joined_key("market_name", "region", "county"),
-        }
-    )
-    out = tagged
-    for table, key_col, alias in (("dim_commodity", "_ck", "_cr"), ("dim_market", "_mk", "_mr")):
-        k = keys.where(F.col("table_name") == table).select(
-            *by, F.col("natural_key").alias(key_col), F.col("rule").alias(alias)
-        )
-        out = out.join(k, [*by, key_col], "left")
-    rule = F.coalesce(
-        F.when(fact_out_of_bounds(), F.lit("fact_prices:bounds")),
-        F.when(F.col("_cr").isNotNull(), F.concat(F.lit("dim_commodity:"), F.col("_cr"))),
-        F.when(F.col("_mr").isNotNull(), F.concat(F.lit("dim_market:"), F.col("_mr"))),
-    )
-    return out.withColumn("quarantine_rule", rule).drop("_ck", "_mk", "_cr", "_mr")
+    return cleaned.withColumn("quarantine_rule", F.when(fact_out_of_bounds(), F.lit("fact_prices:bounds")))
 
 
 def market_name_collisions(dim_market: DataFrame, facts: DataFrame) -> DataFrame:

@@ -22,8 +22,17 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pricewell.functions.text import joined_key
 from pricewell.operators import quality, star
 from pricewell.operators.cleaning import clean_prices
-from pricewell.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIMENSIONS, FACT_PRICES, SPECS, STAR_TABLES
-from pricewell.session import broadcast_if_small, materialize, stage
+from pricewell.schema import (
+    DIM_COMMODITY,
+    DIM_DATE,
+    DIM_KEY_PARTS,
+    DIM_MARKET,
+    DIMENSIONS,
+    FACT_PRICES,
+    SPECS,
+    STAR_TABLES,
+)
+from pricewell.session import materialize, stage
 from pricewell.sources.feed import read_price_feed
 from pricewell.sources.warehouse import Change, Mirror, Warehouse
 
@@ -35,11 +44,6 @@ COUNT_SCHEMA = StructType(
     ]
 )
 
-DIM_KEY_PARTS = {
-    "dim_commodity": ("commodity_name", "unit", "category"),
-    "dim_market": ("market_name", "region", "county"),
-}
-
 
 @dataclass
 class LoadResult:
@@ -65,16 +69,16 @@ def _without_quarantined(tuples: DataFrame, keys: DataFrame, table: str) -> Data
 
 
 class BatchPlan:
-    """A validated load batch: cleaned rows, rejected tuples and rows marked with their rule.
+    """A validated load batch: cleaned rows, rejected dimension tuples and rows no fact can hold.
 
-    The batch and its marked rows are staged as Parquet tables once; every
-    count, dimension and fact below reads them instead of cleaning again.
+    The batch is staged as a Parquet table once; every count, dimension and
+    fact below reads it instead of cleaning again.
     """
 
     def __init__(self, cleaned_batch: DataFrame):
         self.batch = stage(cleaned_batch, "load-batch")
         self.keys = materialize(quality.quarantine_keys(self.batch))
-        self.marked = stage(quality.mark_quarantine(self.batch, broadcast_if_small(self.keys)), "load-marked")
+        self.marked = quality.mark_quarantine(self.batch)
         self.accepted = self.marked.where(F.col("quarantine_rule").isNull()).drop("quarantine_rule")
         self.rejected = self.marked.where(F.col("quarantine_rule").isNotNull())
 
@@ -82,7 +86,7 @@ class BatchPlan:
         return star.DIMENSION_BUILDERS[table](self.batch)
 
     def row_counts(self) -> tuple[int, int]:
-        """(kept rows, rows rejected by any rule) in one pass; also notes the accepted rows' last day."""
+        """(kept rows, rows rejected as facts) in one pass; also notes the accepted rows' last day."""
         r = self.marked.agg(
             F.count(F.lit(1)).alias("n"),
             F.count("quarantine_rule").alias("q"),

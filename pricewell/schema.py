@@ -149,3 +149,9 @@ SPECS = {t.name: t for t in STAR_TABLES}
 FACT_VALUE_COLUMNS = ("date_key", "commodity_name", "market_name", "price_value", "unit_weight", "price_per_kg")
 
 MART_COLUMNS = ("commodity_name", "category", "county", "market_name", "month_name", "year")
+
+# Columns whose text, joined in this order, names a rejected tuple of a dimension.
+DIM_KEY_PARTS = {
+    "dim_commodity": ("commodity_name", "unit", "category"),
+    "dim_market": ("market_name", "region", "county"),
+}

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from pricewell.operators import star
 from pricewell.operators.marts import exact_rounded_mean
-from pricewell.plans.replay import DELIVERY, replay
+from pricewell.plans.replay import DELIVERY, first_dimension_rows, replay
 from pricewell.schema import DIMENSIONS, FACT_PRICES
 from pricewell.session import materialize
 from pricewell.sources.warehouse import Change, Warehouse
@@ -65,11 +65,10 @@ class StreamingLoader:
         self.on_step("cleaned")
 
         changes = [Change(HISTOGRAM, "append", wh.write_version(HISTOGRAM, result.histogram_delta))]
-        dim_rows = accepted.unionByName(
-            result.rejected.where(F.col("quarantine_rule") == "fact_prices:bounds").drop("quarantine_rule")
-        )
+        cleaned = accepted.unionByName(result.rejected.drop("quarantine_rule"))
+        keys = materialize(result.rejected_tuples)
         for spec in DIMENSIONS:
-            cand = star.DIMENSION_BUILDERS[spec.name](dim_rows)
+            cand = first_dimension_rows(cleaned, keys, spec)
             new = materialize(star.new_dimension_rows(cand, wh.read(spec.name), spec))
             n_new = new.count()
             if n_new:

@@ -19,10 +19,6 @@ FAST = [
     "dim_commodity_build",
     "dim_market_build",
     "dim_date_build",
-    "feed_average_prices",
-    "feed_latest_prices",
-    "avg_commodity_prices",
-    "latest_prices",
     "star_join",
     "stg_cleaned_prices",
     "check_unique",

@@ -151,8 +151,11 @@ def test_quarantine_keeps_bad_rows_out(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     res = full_refresh_load(spark, feed(spark, scratch, rows() + extra), wh, None, LOAD_TIME)
     rules = sorted(r.quarantine_rule for r in res.quarantine.collect())
-    assert rules == ["dim_commodity:bounds", "dim_market:not_null", "fact_prices:bounds"]
-    assert wh.read("fact_prices").count() == 10
+    assert rules == ["fact_prices:bounds"]
+    # The long unit and the missing market name keep their tuples out of the dimensions, not their prices out.
+    assert wh.read("fact_prices").count() == 12
+    assert long_unit not in {r.unit for r in wh.read("dim_commodity").collect()}
+    assert None not in {r.market_name for r in wh.read("dim_market").collect()}
     assert Decimal("10000000000.00") not in {r.price_value for r in wh.read("fact_prices").collect()}
 
 
