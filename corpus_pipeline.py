@@ -17,7 +17,7 @@ from pricewell.llm.near_text import near_duplicate_texts
 from pricewell.llm.packing import pack_documents
 from pricewell.llm.quality_rules import keep_good_documents
 from pricewell.llm.secret_scan import mask_secrets
-from pricewell.session import stage
+from pricewell.session import ship_package, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,6 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table in data_dir."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     for name, function in STAGES:
         docs = stage(function(spark, docs, data_dir), name.replace(" ", "-").lower())

@@ -20,9 +20,11 @@ from pricewell.llm import (
     quality_rules,
     secret_scan,
 )
+from pricewell.session import ship_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -44,11 +44,14 @@ class RandomStringModel:
         self.ratio = self._log_chances(random_strings) - self._log_chances(ordinary_strings)
 
     def _log_chances(self, strings: Counter) -> np.ndarray:
-        seen = np.full((len(ALPHABET), len(ALPHABET)), 0.5)
+        seen = np.zeros((len(ALPHABET), len(ALPHABET)))
         for s, n in strings.items():
             known = [self.place[c] for c in s if c in self.place]
             for a, b in pairwise(known):
                 seen[a, b] += n
+        # Pairs never seen fall back on how common the second character is.
+        common = seen.sum(axis=0) + 0.5
+        seen += len(ALPHABET) / 2 * common / common.sum()
         return np.log(seen / seen.sum(axis=1, keepdims=True))
 
     def score(self, token: str) -> float:
@@ -74,10 +77,11 @@ def fit_model(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE
     words = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == 0).select(
         F.explode(F.split("text", f"[^{re.escape(ALPHABET)}]+")).alias("word")
     )
+    starts = F.sequence(F.lit(1), F.length("word") - 1)
     pairs = (
         words.where("length(word) BETWEEN 2 AND 64")
         .where(~F.col("word").rlike(f"{ACCESS.pattern}|{HEX.pattern}|[0-9].*[A-Za-z].*[0-9]"))
-        .select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("pair"))
+        .select(F.explode(F.transform(starts, lambda i: F.substring("word", i, F.lit(2)))).alias("pair"))
         .groupBy("pair")
         .count()
     )
