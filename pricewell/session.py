@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +96,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, wherever they run, without installing it there."""
+    _ship_once(spark.sparkContext.applicationId)
+
+
+@cache
+def _ship_once(application_id: str) -> None:
+    package = Path(__file__).parent
+    target = Path(tempfile.mkdtemp(prefix="pricewell-package-")) / package.name
+    archive = shutil.make_archive(str(target), "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
