@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -204,6 +205,8 @@ def incremental_load(
         for spec in DIMENSIONS:
             counts += [(s, spec.name, 0) for s in ("candidates", "existing", "new", "quarantined", "written")]
         counts += [("quarantined", "fact_prices", 0), ("written", "fact_prices", 0)]
+        if mirror is not None and _mirror_is_behind(warehouse, mirror):
+            mirror_star(warehouse, mirror)
         empty = spark.createDataFrame([], FACT_PRICES.schema)
         return LoadResult(load_id, empty, _count_rows(counts, spark), plan.rejected, False)
 
@@ -260,6 +263,18 @@ def _audit_changes(warehouse: Warehouse, plan: BatchPlan, load_id: str, counts:
     ]
 
 
+def _mirror_is_behind(warehouse: Warehouse, mirror: Mirror) -> bool:
+    """Whether a mirror table is missing or holds another number of rows than the stored one."""
+    for table in STAR_TABLES:
+        try:
+            mirrored = mirror.read(table.name).count()
+        except AnalysisException:
+            return True
+        if mirrored != warehouse.read(table.name).count():
+            return True
+    return False
+
+
 def mirror_star(warehouse: Warehouse, mirror: Mirror, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Overwrite each mirror table with the stored table; returns (mirror_name, row_count)."""
     names = tables or tuple(t.name for t in STAR_TABLES)

@@ -15,6 +15,8 @@ from pricewell.functions.prices import price_is_bad, price_number
 from pricewell.functions.text import NULL_TOKENS, null_tokens
 from pricewell.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS
 
+REQUIRED_COLUMNS = ("date", "commodity", "price")
+
 
 def load_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw feed as landed, every column kept (text where the file has text).
@@ -48,11 +50,13 @@ def read_price_feed(
     One row per raw row, repeats kept. ``price`` is null both for a missing
     price and for unreadable text; ``price_bad`` tells them apart. A null or
     unparseable date fails the job. ``extra`` columns (such as the delivery
-    time) are carried through unchanged.
+    time) are carried through unchanged. Columns other than the date, the
+    commodity and the price may be absent and are then null.
     """
-    missing = [c for c in FEED_COLUMNS if c not in raw.columns]
+    missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"raw feed lacks columns: {missing}")
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in FEED_COLUMNS if c not in raw.columns})
     price_text = F.col("price").cast("string")
     return raw.select(
         parse_date_strict(F.col("date").cast("string"), date_format).alias("date"),

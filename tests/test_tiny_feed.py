@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pricewell.operators import marts
 from pricewell.plans.load import full_refresh_load, incremental_load, truncate_star
-from pricewell.sources.feed import load_raw_feed
+from pricewell.session import checkpoint_root
+from pricewell.sources.feed import load_raw_feed, read_price_feed
 from pricewell.sources.warehouse import Mirror, Warehouse
 
 # Made-up observations covering one commodity in two units, a missing price, a
@@ -254,3 +255,33 @@ def test_max_ids_come_from_the_commit_log(spark, scratch):
         recorded = [r.max_id for r in wh._log_rows() if r.table_name == table and r.path]
         assert all(v is not None for v in recorded)
         assert wh.max_id(table) == wh.read(table).agg(F.max(col)).first()[0]
+
+
+def test_feed_without_optional_columns(spark):
+    raw = spark.createDataFrame([("2024-01-15", "Maize", "50")], "date string, commodity string, price string")
+    row = read_price_feed(raw).first()
+    assert (row.commodity, row.price, row.admin2, row.category) == ("Maize", 50.0, None, None)
+    with pytest.raises(ValueError, match="commodity"):
+        read_price_feed(raw.drop("commodity"))
+
+
+def test_cluster_without_shared_folder_is_refused():
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session())
+
+
+def test_mirror_that_missed_a_load_catches_up(spark, scratch):
+    wh, mirror = Warehouse(spark, f"{scratch}/wh"), Mirror(spark, f"{scratch}/mirror")
+    full_refresh_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    incremental_load(spark, feed(spark, scratch, rows()), wh, mirror, LOAD_TIME)
+    assert mirror.read("fact_prices").count() == wh.read("fact_prices").count() == 10
