@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from pricewell.llm.tokens import ByteBpe
+from pricewell.llm.tokens import byte_bpe
 from pricewell.session import materialize, stage
 
 END_TOKEN = 2
 LENGTH = 1024
 # Steps of the search for one filling; the best filling so far is used after that.
 SEARCH_STEPS = 2000
-# Texts encoded together in a worker.
+# Texts whose pieces leave a worker together.
 _BATCH = 64
 
 
@@ -47,15 +47,15 @@ def _pieces(docs: DataFrame, id_type: str, tokenizer_path: str, length: int, kee
             start, piece = start + size, piece + 1
 
     def run(batches):
-        tokenizer = ByteBpe(tokenizer_path)
+        tokenizer = byte_bpe(tokenizer_path)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, _BATCH):
                 batch = whole.slice(at, _BATCH)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 rows, cols = [], ([], [], [], [], [])
-                for row, raw in enumerate(tokenizer.encode(texts)):
-                    for piece, start, size, ids in cut(raw + end):
+                for row, text in enumerate(texts):
+                    for piece, start, size, ids in cut(tokenizer.encode(text) + end):
                         rows.append(row)
                         for col, v in zip(cols, (piece, start, size, zlib.crc32(ids), ids), strict=True):
                             col.append(v)

@@ -1,56 +1,51 @@
-"""Token ids of whole texts from a tokenizer file, with a cache of words."""
+"""Token ids of whole texts from the file of a byte-level tokenizer."""
 
 from __future__ import annotations
 
-import os
+import json
+from functools import cache
 
-# Words whose ids are remembered by one worker (about 150 bytes each); the
-# cache starts anew when it is full.
-CACHED_WORDS = 400_000
+# How this kind of tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _letters() -> dict[str, int]:
+    """The letter that stands for each byte in the file: itself if printable, else one after the first 256."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class ByteBpe:
-    """Ids as little-endian 32-bit integers, equal to encoding each text whole.
+    """Ids as little-endian 32-bit integers, equal to those of the tokenizer in the file.
 
-    The byte-level tokenizer cuts a text before every single space that has a
-    word after it, so the parts between such spaces can be encoded, and
-    remembered, on their own. Texts with two spaces in a row, or with the
-    text of a special token, are encoded whole.
+    The vocabulary lists merged pieces in the order of their merges, so the ids
+    serve as ranks for tiktoken, which is much faster. Only texts that hold the
+    string of a special token go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        letters = _letters()
+        ranks = {bytes(letters[c] for c in piece): i for piece, i in vocabulary.items() if piece not in self.special}
+        self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as bytes."""
         import numpy as np
 
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
-        parts: list[list[str] | None] = []
-        wanted: set[str] = set()
-        for text in texts:
-            if "  " in text or any(s in text for s in self.special):
-                parts.append(None)
-                continue
-            words = text.split(" ")
-            # All but the first part carry the space before them.
-            cut = [words[0], *[" " + w for w in words[1:]]]
-            parts.append(cut)
-            wanted.update(cut)
-        if len(self.known) + len(wanted) > CACHED_WORDS:
-            self.known = {}
-        new = [w for w in wanted if w not in self.known]
-        self.known.update(zip(new, self._whole(new), strict=True))
-        ids = self.known
-        return [
-            self._whole([text])[0] if cut is None else b"".join(map(ids.__getitem__, cut))
-            for text, cut in zip(texts, parts, strict=True)
-        ]
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+
+@cache
+def byte_bpe(path: str) -> ByteBpe:
+    """The tokenizer of a file, loaded once for all tasks that a Python worker runs."""
+    return ByteBpe(path)
