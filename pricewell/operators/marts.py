@@ -138,10 +138,18 @@ def latest_prices(
 ) -> DataFrame:
     """The ``n`` newest joined price rows, ties broken on every output column.
 
-    The limit is the report itself. Spark plans it as a per-task top-n merged
-    once (TakeOrderedAndProject), so no task sorts the whole join.
+    The limit is the report itself. Every day with a fact that joins gives a row
+    or more, so the n newest such days hold the whole report, and only their
+    facts go through the join that repeats them.
     """
-    f = facts.alias("f")
+    joined = (
+        facts.join(dim_date, "date_key", "left_semi")
+        .join(dim_market, "market_name", "left_semi")
+        .join(dim_commodity, "commodity_name", "left_semi")
+    )
+    newest = joined.select("date_key").distinct().orderBy(F.col("date_key").desc()).limit(n)
+    # At most n rows.
+    f = facts.join(F.broadcast(newest), "date_key", "left_semi").alias("f")
     j = (
         f.join(dim_date.alias("d"), F.col("f.date_key") == F.col("d.date_key"))
         .join(dim_market.alias("m"), F.col("f.market_name") == F.col("m.market_name"))

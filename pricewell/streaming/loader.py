@@ -1,21 +1,21 @@
-"""The loader run continuously over landed export files (Structured Streaming).
-
-Export files land in a folder; a file stream picks them up in landing order.
-Each micro-batch may hold one or several deliveries (files with one
-``received_at``); ``foreachBatch`` loads them with the set-based replay, so a
-batch of many deliveries gives the same facts as loading them one by one.
-
-State lives in the warehouse, not in the stream: the stored facts give the
-high-water mark, and a price histogram table (commodity, price, count) gives
-the medians over everything received so far. Every table a micro-batch
-changes (histogram, dimensions, facts, monthly partial sums, quarantine) is
-switched in one commit tagged with the batch id, so a batch that failed
-half-way is re-run whole and a batch that already committed is skipped: no
-delivery is lost or applied twice across restarts.
+"""The loader run continuously over landed deliveries (Structured Streaming).
+
+A micro-batch holds one or several whole deliveries; ``foreachBatch`` loads
+them with the set-based replay, so a batch of many deliveries gives the same
+facts as loading them one by one.
+
+State lives in the warehouse, not in the stream: the recorded deliveries give
+the high-water mark, and a price histogram table (commodity, price, count)
+gives the medians over everything received so far. Every table a micro-batch
+changes (histogram, dimensions, facts, monthly partial sums, quarantine and the
+list of loaded deliveries) is switched in one commit. A batch that failed
+half-way is re-run whole, and a delivery already loaded is left out, whatever
+checkpoint the stream has.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +29,14 @@ from pricewell.plans.replay import DELIVERY, first_dimension_rows, replay
 from pricewell.schema import DIMENSIONS, FACT_PRICES
 from pricewell.session import materialize
 from pricewell.sources.warehouse import Change, Warehouse
+from pricewell.streaming.deliveries import last_day, loaded, new_deliveries
 
 HISTOGRAM = "price_histogram"
 MONTHLY_PARTIALS = "monthly_partials"
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw feed rows from Parquet export files landing in a folder."""
+    """A stream of raw feed rows from Parquet export files, for results that no order of arrival changes."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -43,7 +44,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_f
 
 
 class StreamingLoader:
-    """foreachBatch body that appends each micro-batch's deliveries to the warehouse."""
+    """foreachBatch body that appends the deliveries of a ``delivery_stream`` to the warehouse."""
 
     def __init__(self, warehouse: Warehouse, on_step: Callable[[str], None] | None = None):
         self.warehouse = warehouse
@@ -56,11 +57,13 @@ class StreamingLoader:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
-        load_id = f"stream-batch-{batch_id}"
-        if load_id in wh.committed_loads() or batch.isEmpty():
+        folders = new_deliveries(batch, wh)
+        if not folders:
             return
-        mark = wh.high_water_mark()
-        result = replay(batch, mark, self._prior_histogram())
+        load_id = f"stream-{uuid.uuid4().hex[:12]}"
+        # As within a batch, every row of an earlier delivery counts, stored or not.
+        mark = max((d for d in (wh.high_water_mark(), last_day(wh)) if d is not None), default=None)
+        result = replay(wh.spark.read.parquet(*folders), mark, self._prior_histogram())
         accepted = materialize(result.appended)
         self.on_step("cleaned")
 
@@ -91,6 +94,8 @@ class StreamingLoader:
         changes.append(Change(MONTHLY_PARTIALS, "append", wh.write_version(MONTHLY_PARTIALS, partials)))
         rejected = result.rejected.withColumn("load_id", F.lit(load_id))
         changes.append(Change("quarantine", "append", wh.write_version("quarantine", rejected)))
+        newest = result.deliveries.agg(F.max("_dmax")).first()[0]
+        changes.append(loaded(wh, folders, newest))
         self.on_step("written")
         wh.commit(changes, load_id)
         self.on_step("committed")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricewell.plans.replay import deliveries_of
 from pricewell.sources.feed import read_price_feed
 from pricewell.session import broadcast_if_small, materialize
-from pricewell.sources.warehouse import Warehouse
+from pricewell.sources.warehouse import Change, Warehouse
+from pricewell.streaming.deliveries import loaded, new_deliveries
 
 ARRIVALS = "feed_arrivals"
 
@@ -39,19 +40,21 @@ def arrival_stats(raw: DataFrame, prior_max=None) -> DataFrame:
 
 
 class ArrivalMonitor:
-    """foreachBatch body that appends per-delivery arrival statistics."""
+    """foreachBatch body that appends the arrival statistics of a ``delivery_stream``."""
 
     def __init__(self, store: Warehouse):
         self.store = store
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = f"arrivals-batch-{batch_id}"
-        if load_id in self.store.committed_loads() or batch.isEmpty():
+        folders = new_deliveries(batch, self.store)
+        if not folders:
             return
         prior = None
         if self.store.exists(ARRIVALS):
             prior = self.store.read(ARRIVALS).agg(F.max("max_date")).first()[0]
-        self.store.append(ARRIVALS, arrival_stats(batch, prior), load_id)
+        stats = arrival_stats(self.store.spark.read.parquet(*folders), prior)
+        version = self.store.write_version(ARRIVALS, stats)
+        self.store.commit([Change(ARRIVALS, "append", version), loaded(self.store, folders)])
 
     def result(self) -> DataFrame:
         return self.store.read(ARRIVALS)
@@ -93,10 +96,8 @@ class SnapshotSink:
         self.table = table
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{self.table}-batch-{batch_id}"
-        if load_id in self.store.committed_loads():
-            return
-        self.store.replace({self.table: batch}, load_id)
+        # The whole result each time, so running a batch again changes nothing.
+        self.store.replace({self.table: batch})
 
     def result(self) -> DataFrame:
         return self.store.read(self.table)

@@ -38,6 +38,12 @@ def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_prices(typed_feed(spark, data_dir))
 
 
+def unpriced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feed for jobs that read no price: missing ones stay 0, so no median is computed."""
+    no_fills = spark.createDataFrame([], "commodity string, fill double")
+    return cleaning.clean_prices(typed_feed(spark, data_dir), fills=no_fills)
+
+
 def stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, STORED[table]))
 
@@ -66,17 +72,17 @@ def commodity_price_medians_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dim_commodity_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commodity dimension a full refresh derives: distinct (name, category, unit) of the cleaned feed."""
-    return star.dim_commodity_rows(cleaned_feed(spark, data_dir))
+    return star.dim_commodity_rows(unpriced_feed(spark, data_dir))
 
 
 def dim_market_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market dimension a full refresh derives: distinct (name, region, county) of the cleaned feed."""
-    return star.dim_market_rows(cleaned_feed(spark, data_dir))
+    return star.dim_market_rows(unpriced_feed(spark, data_dir))
 
 
 def dim_date_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension a full refresh derives: one row per observed day, not a calendar."""
-    return star.dim_date_rows(cleaned_feed(spark, data_dir))
+    return star.dim_date_rows(unpriced_feed(spark, data_dir))
 
 
 # --- marts straight from the feed (nothing written) ---------------------------
@@ -289,7 +295,7 @@ def category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(commodity, unit) pairs labelled with several categories, which would break the dimension key."""
     from pricewell.operators.quality import category_conflicts
 
-    return category_conflicts(cleaned_feed(spark, data_dir))
+    return category_conflicts(unpriced_feed(spark, data_dir))
 
 
 def market_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +413,7 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     mark = stored_table(spark, data_dir, "fact_prices").agg(F.max("date_key")).first()[0]
-    cleaned = cleaned_feed(spark, data_dir)
+    cleaned = unpriced_feed(spark, data_dir)
     return cleaned if mark is None else cleaned.where(F.col("date_key").cast("date") > F.lit(mark))
 
 
