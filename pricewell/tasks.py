@@ -95,8 +95,13 @@ def feed_average_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty newest joined rows computed from the raw feed."""
-    s = star.star_from_cleaned(cleaned_feed(spark, data_dir))
+    """The twenty newest joined rows computed from the raw feed.
+
+    The cleaned feed is staged once, because facts and dimensions all read it.
+    """
+    from pricewell.session import stage
+
+    s = star.star_from_cleaned(stage(cleaned_feed(spark, data_dir), "cleaned-feed"))
     return marts.latest_prices(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
 
 
