@@ -8,9 +8,9 @@ both whole shingle sets have been compared.
 
 Large groups never meet in one task. Documents with equal sets are one class
 from the start. Then the members of each bucket are compared with a few hubs, one
-after another, which gathers large groups. What is still apart in small buckets
-is compared pair by pair, and in large ones with hubs of every single bucket,
-until a pass finds no link any more.
+after another, which gathers large groups. What is still apart then is compared pair
+by pair: in small buckets as rows, and in large ones, such as those of texts
+built on one template, by counting the shared shingles of whole blocks of texts.
 """
 
 from __future__ import annotations
@@ -34,8 +34,15 @@ MISS = 0.002
 # Slots of the filter that keeps texts without a candidate partner out of the
 # comparison: at most this many rows are ever broadcast.
 SLOTS = 1 << 20
-# In buckets up to this size every pair is compared in the end that no link joins.
+# In buckets up to this size the pairs that no link joins become rows in the end;
+# in larger ones they are compared block by block.
 ALL_PAIRS_SIZE = 32
+# Texts of a block, about; one call compares two blocks.
+BLOCK = 512
+# Shared shingles, and columns of the matrix product, that are counted at once; both
+# bound the memory of a call.
+_COUNTED = 1 << 18
+_COLUMNS = 1024
 # Rounds of comparison with hubs before that; they gather large groups.
 HUB_ROUNDS = 4
 
@@ -126,6 +133,12 @@ def _slot(col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(SLOTS))
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame, id_type: str, width: int) -> DataFrame:
+    """The sets of the texts with these ids, and of a few others that share a slot with one."""
+    slots = ids.select(_slot("id").alias("slot")).distinct()
+    return _sets(docs.join(F.broadcast(slots), _slot("id") == F.col("slot"), "left_semi"), id_type, width)
+
+
 def _confirmed(
     pairs: DataFrame, docs: DataFrame, classes: DataFrame, id_type: str, width: int, percent: int, agree: int
 ) -> DataFrame:
@@ -145,9 +158,7 @@ def _confirmed(
         )
         .select("a", "b")
     )
-    slots = likely.select(F.explode(F.array(_slot("a"), _slot("b"))).alias("slot")).distinct()
-    wanted = docs.join(F.broadcast(slots), _slot("id") == F.col("slot"), "left_semi")
-    sets = _sets(wanted, id_type, width)
+    sets = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, id_type, width)
     both = likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"
     )
@@ -160,6 +171,114 @@ def _confirmed(
     )
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right, as a matrix."""
+    shape = len(left), len(right)
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros(shape, np.int64)
+    if not len(both):
+        return out
+
+    def entries(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Set and shingle number of every shared shingle, by shingle, and how many sets have each."""
+        flat, of = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        number = np.minimum(np.searchsorted(both, flat), len(both) - 1)
+        found = both[number] == flat
+        of, number = of[found], number[found]
+        order = np.argsort(number, kind="stable")
+        return of[order], number[order], np.bincount(number, minlength=len(both))
+
+    (of_l, number_l, times_l), (of_r, number_r, times_r) = entries(left), entries(right)
+    # Shingles of many texts are counted by a matrix product, the others one by one.
+    common = times_l * times_r * 100 > shape[0] * shape[1]
+    column = np.cumsum(common) - 1
+    for at in range(0, int(common.sum()), _COLUMNS):
+        sides = []
+        for of, number, size in ((of_l, number_l, shape[0]), (of_r, number_r, shape[1])):
+            here = common[number] & (column[number] >= at) & (column[number] < at + _COLUMNS)
+            side = np.zeros((size, _COLUMNS), np.float32)
+            side[of[here], column[number[here]] - at] = 1
+            sides.append(side)
+        out += (sides[0] @ sides[1].T).astype(np.int64)
+    starts = np.cumsum(times_r) - times_r
+    rare = ~common[number_l]
+    of_l, number_l = of_l[rare], number_l[rare]
+    partners = times_r[number_l]
+    part = np.cumsum(partners) // _COUNTED
+    for k in np.unique(part):
+        a, number, n = of_l[part == k], number_l[part == k], partners[part == k]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        b = of_r[np.repeat(starts[number], n) + nth]
+        out += np.bincount(np.repeat(a, n) * shape[1] + b, minlength=out.size).reshape(shape)
+    return out
+
+
+def _block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links that join the components of two blocks of texts, or of one block; no more than join them."""
+    flat = table.column("shingles").combine_chunks()
+    values, offsets = flat.values.to_numpy().view(np.uint64), flat.offsets.to_numpy()
+    sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    roots = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+    second = table.column("second").to_numpy()
+    left = np.flatnonzero(~second)
+    right = np.flatnonzero(second) if second.any() else left
+    links: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        sizes = np.diff(offsets)
+        shared = shared_counts([sets[i] for i in left], [sets[i] for i in right])
+        total = sizes[left][:, None] + sizes[right]
+        near = (shared * 100 >= (total - shared) * percent) & (roots[left][:, None] != roots[right])
+        above = list(range(len(roots)))
+
+        def top(x: int) -> int:
+            while above[x] != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
+            a, b = top(roots[left[i]]), top(roots[right[j]])
+            if a != b:
+                above[a] = b
+                links.append((left[i], right[j]))
+    ids = table.column("id")
+    return pa.table({"a": ids.take(pa.array([a for a, _ in links], pa.int64())), "b": ids.take(pa.array([b for _, b in links], pa.int64()))})
+
+
+def _links_across(members: DataFrame, docs: DataFrame, id_type: str, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of a region, with every pair of texts from two of them compared.
+
+    `members` has the columns region, id and root. The texts of a region are
+    dealt into blocks, and each two blocks meet in a call of their own, so no
+    task grows with the region. A component of a block's size or more has
+    blocks to itself, which never meet each other.
+    """
+    own = F.when(F.col("n") >= BLOCK, F.xxhash64("root")).otherwise(F.lit(0).cast("long"))
+    components = members.groupBy("region", "root").agg(F.count("*").alias("n")).withColumn("own", own)
+    blocks = components.groupBy("region", "own").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    placed = members.join(components.drop("n"), ["region", "root"]).join(blocks, ["region", "own"])
+    placed = placed.select("region", "id", "root", "own", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+
+    each = blocks.select("region", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    each = each.select("region", F.struct("own", "block").alias("x"))
+    met = each.join(each.withColumnRenamed("x", "y"), "region")
+    met = met.where("x = y AND x.own = 0 OR x < y AND (x.own <> y.own OR x.own = 0)")
+    sides = F.array(F.struct(F.col("x").alias("at"), F.lit(False).alias("second")), F.struct(F.col("y").alias("at"), F.lit(True).alias("second")))
+    sides = F.when(F.expr("x = y"), F.slice(sides, 1, 1)).otherwise(sides)
+    met = met.select("region", "x", "y", F.explode(sides).alias("side"))
+    met = met.select(
+        "region",
+        F.concat_ws(" ", "x.own", "x.block", "y.own", "y.block").alias("meeting"),
+        "side.at.own",
+        "side.at.block",
+        "side.second",
+    )
+    dealt = placed.join(met, ["region", "own", "block"]).select("region", "meeting", "second", "id", "root")
+    texts = dealt.join(_sets_of(members, docs, id_type, width), "id")
+    return texts.groupBy("region", "meeting").applyInArrow(
+        lambda table: _block_links(table, percent), f"a {id_type}, b {id_type}"
+    )
+
+
 def near_duplicate_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -230,23 +349,27 @@ def near_duplicate_texts(
         groups = stage(connected_components(links), "groups") if more or groups is None else groups
         turn += 1
 
-    # Few members are left apart now. In small buckets each is compared with all
-    # others, in large ones with a hub that each bucket picks by itself. Links
-    # found so can show up more, so this goes on until a pass finds none.
-    more = True
-    while more:
-        placed = with_roots(groups)
-        hubs = with_hubs(placed.where(F.col("size") > ALL_PAIRS_SIZE), F.xxhash64("id", "key", F.lit(turn)))
-        small = placed.where(F.col("size") <= ALL_PAIRS_SIZE)
-        other = small.select(F.col("key").alias("k"), F.col("id").alias("other"), F.col("root").alias("other_root"))
-        pairs = small.join(other, F.expr("key = k AND id < other AND root <> other_root"))
-        found = hubs.select(*ordered("id", "hub.id")).unionByName(pairs.select(*ordered("id", "other")))
-        new = stage(found.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        fresh = confirm(new)
-        more = not fresh.isEmpty()
-        tried, links = tried.unionByName(new), links.unionByName(fresh)
-        groups = stage(connected_components(links), "groups") if more else groups
-        turn += 1
+    # Few members are left apart now. Every pair of them that shares a bucket is
+    # compared, so one pass finds all links that are missing.
+    placed = stage(with_roots(groups), "placed")
+    small = placed.where(F.col("size") <= ALL_PAIRS_SIZE)
+    other = small.select(F.col("key").alias("k"), F.col("id").alias("other"), F.col("root").alias("other_root"))
+    pairs = small.join(other, F.expr("key = k AND id < other AND root <> other_root"))
+    found = pairs.select(*ordered("id", "other")).distinct()
+    links = links.unionByName(confirm(stage(found.join(tried, ["a", "b"], "left_anti"), "pairs")))
+
+    # Large buckets with a member in common form a region: most texts of a
+    # template share many buckets, but are compared only once.
+    large = placed.where(F.col("size") > ALL_PAIRS_SIZE)
+    split = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("first"))
+    apart = stage(large.join(split.where("low < high"), "key").select("id", "root", "first").distinct(), "apart")
+    if not apart.isEmpty():
+        regions = connected_components(apart.select(F.col("id").alias("a"), F.col("first").alias("b")))
+        regions = regions.select(F.col("a").alias("id"), F.col("root").alias("region"))
+        members = apart.select("id", "root").distinct().join(regions, "id", "left")
+        members = stage(members.withColumn("region", F.coalesce("region", "id")), "members")
+        links = links.unionByName(stage(_links_across(members, rows, id_type, width, percent), "links"))
+    groups = connected_components(links)
 
     # Ids that repeat with different texts are linked by the id itself.
     named = classes.select("key1", "key2", "id").join(groups.withColumnRenamed("a", "id"), "id", "left")
