@@ -72,6 +72,6 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
-def turn_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best segmentations of every chat turn into subword pieces."""
-    return piece_segments.segmentation_report(_table(spark, data_dir, "conversations"), _tokenizer("piece_bpe_32k.model"))
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of every document into subword pieces, and the text decoded from the best."""
+    return piece_segments.segmentation_report(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))

@@ -91,3 +91,12 @@ def test_piece_segments(spark):
         scores = [s.score for s in r.segmentations]
         assert scores == sorted(scores, reverse=True) and (bool(scores) == bool(r.text))
         assert all(lattice.decode(s.ids) == r.text for s in r.segmentations)
+
+
+def test_documents_are_cut_into_pieces_and_decoded(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [None, "", "  two  spaces ", "the cat ate it\n", "naïve 日本 \t😀", *[f"word{i} " * 40 for i in range(600)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: r for r in piece_segments.segmentation_report(docs, path).collect()}
+    assert [got[i].decoded for i in range(len(texts))] == [t or "" for t in texts]
+    assert all(len(r.ids) == (r.n_pieces or [0])[0] and len(r.scores) == len(r.n_pieces) for r in got.values())
