@@ -41,6 +41,7 @@ CONTEXT = {
     "national_id": "ssn|social security|national id|tax id|insurance",
 }
 _CONTEXT_BONUS = 0.3
+_CONTEXT_LENGTH = 40
 
 
 def _luhn(digits: Column) -> Column:
@@ -80,6 +81,11 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _last(text: Column) -> Column:
+    """The last characters of a text, as many as count as context."""
+    return F.substring(text, -_CONTEXT_LENGTH, _CONTEXT_LENGTH)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind, as an array of (start, rank, end, kind, score)."""
     pattern = PATTERNS[kind]
@@ -95,8 +101,18 @@ def _spans(text: Column, kind: str) -> Column:
             f["gaps"], f["hits"], lambda g, h: (F.length(g) + F.coalesce(F.length(h), F.lit(0))).cast("long")
         )
 
-        def span(ends: Column, hit: Column, i: Column) -> Column:
-            near = F.lower(F.substring(F.get(f["gaps"], i), -40, 40))
+        # The end of each gap with its match. The text before a match is the gap
+        # before it and, if that is short, as many of these as can be in reach.
+        tails = F.zip_with(f["gaps"], f["hits"], lambda g, h: _last(F.concat(g, F.coalesce(h, F.lit("")))))
+
+        def before(tails: Column, i: Column) -> Column:
+            gap = F.get(f["gaps"], i)
+            earlier = F.slice(tails, F.greatest(i - _CONTEXT_LENGTH + 1, F.lit(1)), F.least(i, F.lit(_CONTEXT_LENGTH)))
+            whole = F.concat(F.array_join(earlier, ""), gap)
+            return _last(F.when((i == 0) | (F.length(gap) >= _CONTEXT_LENGTH), gap).otherwise(whole))
+
+        def span(ends: Column, tails: Column, hit: Column, i: Column) -> Column:
+            near = F.lower(before(tails, i))
             bonus = F.when(near.rlike(CONTEXT[kind]), _CONTEXT_BONUS).otherwise(0.0)
             return F.struct(
                 (F.get(ends, i) - F.length(hit)).alias("start"),
@@ -107,7 +123,10 @@ def _spans(text: Column, kind: str) -> Column:
                 _valid(kind, hit).alias("valid"),
             )
 
-        return bind(running_totals(steps), lambda ends: F.transform(f["hits"], lambda hit, i: span(ends, hit, i)))
+        return bind(
+            running_totals(steps),
+            lambda ends: bind(tails, lambda t: F.transform(f["hits"], lambda hit, i: span(ends, t, hit, i))),
+        )
 
     least = 0.0 if kind in BASE_KINDS else MIN_SCORE
     return F.when(
