@@ -19,6 +19,7 @@ from pricewell.llm import (
     piece_segments,
     quality_rules,
     secret_scan,
+    whitening,
 )
 from pricewell.session import ship_package
 
@@ -72,6 +73,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four leading principal components, each scaled to variance one."""
+    return whitening.whitened_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document into subword pieces, and the text decoded from the best."""
     return piece_segments.segmentation_report(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
