@@ -18,6 +18,7 @@ from pricewell.llm import (
     personal_data,
     piece_segments,
     quality_rules,
+    repeated_passages,
     secret_scan,
     whitening,
 )
@@ -73,6 +74,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once passages of 400 bytes or more that occur twice are taken out."""
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding along the four leading principal components, each scaled to variance one."""
     return whitening.whitened_vectors(_table(spark, data_dir, "embeddings"))
