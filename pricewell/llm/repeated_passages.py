@@ -31,13 +31,14 @@ from pricewell.session import broadcast_if_small, stage
 GRAM = 16
 # Of this many places in a row one at least is a border: first to find the texts that
 # share anything, then to cut those into phrases.
-COARSE, FINE = 200, 64
+COARSE, FINE = 256, 64
 # Names of a suffix that are compared.
 NAMES = 8
 # Slots of the filter that keeps other texts out of a shuffle: at most this many rows are broadcast.
 SLOTS = 1 << 20
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+# An array, as numpy warns when single numbers overflow.
+_ODD = np.array([0x9E3779B97F4A7C15], np.uint64)
 
 
 def _rolled(text: bytes, length: int) -> np.ndarray:
@@ -93,14 +94,23 @@ class Borders:
         around = (text[a - self.first : a + self.after] for a in at.tolist())
         return np.fromiter(map(xxhash.xxh3_64_intdigest, around), np.uint64, len(at)).view(np.int64)
 
+    def surroundings(self, text: bytes, at: np.ndarray) -> np.ndarray:
+        """Hashes of all strings that hold a border: where two are equal, so are the strings."""
+        lows = np.maximum(at - self.last, 0).tolist()
+        found = (
+            xxhash.xxh3_64_intdigest(text[low : a - self.first + self.length], a - low)
+            for a, low in zip(at.tolist(), lows, strict=True)
+        )
+        return np.fromiter(found, np.uint64, len(at)).view(np.int64)
+
 
 def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
 def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool) -> DataFrame:
-    """A row for each border: the text, the place, the key of the bytes around it and, if asked, its phrase."""
-    names = [id_col, "at", "key"] + ["i", "end", "phrase"] * phrases
+    """A row for each border: the text, the place, the key of the bytes around it and, if asked, its phrase and surroundings."""
+    names = [id_col, "at", "key"] + ["i", "end", "phrase", "around"] * phrases
 
     def run(batches):
         for batch in batches:
@@ -113,7 +123,7 @@ def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool)
                     ends = np.append(at[1:], len(text))
                     parts = (text[a:b] for a, b in zip(at.tolist(), ends.tolist(), strict=True))
                     named = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(at)).view(np.int64)
-                    columns += [np.arange(len(at)), ends, named]
+                    columns += [np.arange(len(at)), ends, named, borders.surroundings(text, at)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return docs.select(id_col, "text").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
@@ -121,7 +131,7 @@ def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool)
 
 def _shared(rows: DataFrame, key: str, *place: str) -> DataFrame:
     """Those of the rows whose key stands at two places or more."""
-    spot = F.struct(*place)
+    spot = F.xxhash64(*place)
     keys = rows.groupBy(key).agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
     return rows.join(keys.select(key), key, "left_semi")
 
@@ -227,18 +237,19 @@ def _strings_near(texts: DataFrame, borders: Borders) -> DataFrame:
     return texts.select("no", "text", "near").mapInArrow(run, "no bigint, start bigint, string bigint")
 
 
-def _cut(texts: DataFrame, length: int) -> DataFrame:
+def _cut(texts: DataFrame, borders: Borders) -> DataFrame:
     """For each text what its repeats take away, and a digest of the rest."""
 
     def run(batches):
         for batch in batches:
             out = []
-            for text, marks, starts in zip(
-                _texts(batch.column("text")), batch.column("marks").to_pylist(), batch.column("starts").to_pylist(), strict=True
-            ):
-                low, high = _repeats(sorted(marks, key=lambda m: m["i"]), length)
-                more = np.array(starts or [], np.int64)
-                gone = _covered(len(text), np.concatenate([low, more]), np.concatenate([high, more + length]))
+            lists = (batch.column(c).to_pylist() for c in ("marks", "settled", "starts"))
+            for text, marks, settled, starts in zip(_texts(batch.column("text")), *lists, strict=True):
+                low, high = _repeats(sorted(marks, key=lambda m: m["i"]), borders.length)
+                at, more = np.array(settled or [], np.int64), np.array(starts or [], np.int64)
+                low = np.concatenate([low, at - borders.last, more])
+                high = np.concatenate([high, at - borders.first + borders.length, more + borders.length])
+                gone = _covered(len(text), low, high)
                 rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1))
                 out.append((int(gone.sum()), spans, hashlib.sha256(rest).hexdigest()))
@@ -247,7 +258,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                 [batch.column("key1"), batch.column("key2"), *columns], names=["key1", "key2", "removed", "spans", "rest"]
             )
 
-    return texts.select("key1", "key2", "text", "marks", "starts").mapInArrow(
+    return texts.select("key1", "key2", "text", "marks", "settled", "starts").mapInArrow(
         run, "key1 bigint, key2 bigint, removed bigint, spans bigint, rest string"
     )
 
@@ -288,10 +299,18 @@ def remove_repeated_passages(
     by_text = known.groupBy("no").agg(F.collect_list(F.struct("i", "at", "end", "key", "names")).alias("marks"))
     by_text = stage(by_text.join(texts.select("no", F.octet_length("text").alias("size")), "no"), "suffixes")
 
-    near = marks.join(_open_keys(by_text, fine), "key", "left_semi").groupBy("no").agg(F.collect_list("at").alias("near"))
-    strings = stage(_strings_near(texts.join(near, "no"), fine), "strings")
+    # Borders with equal surroundings hold the same strings, which one of them stands for.
+    unsure = marks.join(_open_keys(by_text, fine), "key", "left_semi").withColumn("spot", F.xxhash64("no", "at"))
+    alike = unsure.groupBy("around").agg(F.count("*").alias("places"), F.min("spot").alias("first"))
+    near = unsure.join(alike, "around").groupBy("no").agg(
+        F.collect_list(F.when(F.col("spot") == F.col("first"), F.col("at"))).alias("near"),
+        F.collect_list(F.when(F.col("places") > 1, F.col("at"))).alias("settled"),
+    )
+    near = stage(near, "unsure")
+    strings = stage(_strings_near(texts.join(near.where("size(near) > 0"), "no"), fine), "strings")
     starts = _shared(strings, "string", "no", "start").groupBy("no").agg(F.collect_list("start").alias("starts"))
-    cut = _cut(texts.join(by_text.select("no", "marks"), "no").join(starts, "no", "left"), length)
+    found = by_text.select("no", "marks").join(near.select("no", "settled"), "no", "left").join(starts, "no", "left")
+    cut = _cut(texts.join(found, "no"), fine)
 
     # Texts that are there twice are repeated whole.
     twice = long.groupBy("key1", "key2").agg(F.count("*").alias("copies")).where("copies > 1")
