@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pricewell.session import materialize
 
+# Links for one task. A pass has many small shuffles, so tasks follow the size of the
+# table: with more of them, most files of a shuffle would be empty.
+TASK_LINKS = 1 << 20
 
-def _stars(links: DataFrame, keep_smaller: bool) -> DataFrame:
+
+def _stars(links: DataFrame, keep_smaller: bool, tasks: int) -> DataFrame:
     """One pass of re-hanging neighbours of `a` under the least of them and a.
 
     keep_smaller False (the large star) moves the neighbours greater than a,
@@ -19,12 +23,13 @@ def _stars(links: DataFrame, keep_smaller: bool) -> DataFrame:
     if not keep_smaller:
         pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = pairs.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("centre"), F.least("a", "low").alias("low"))
+    least = least.coalesce(tasks)
     joined = pairs.join(least, F.col("a") == F.col("centre"))
     moved: Column = F.col("b") != F.col("low") if keep_smaller else F.col("b") > F.col("a")
     out = joined.where(moved).select(F.col("b").alias("a"), F.col("low").alias("b"))
     if keep_smaller:
         out = out.unionByName(least.select(F.col("centre").alias("a"), F.col("low").alias("b")))
-    return out.distinct()
+    return out.coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,4 +47,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == seen or not mark[0]:
             return now.select("a", F.col("b").alias("root"))
         seen = mark
-        now = materialize(_stars(_stars(now, keep_smaller=False), keep_smaller=True))
+        tasks = mark[0] // TASK_LINKS + 1
+        now = materialize(_stars(_stars(now.coalesce(tasks), False, tasks), True, tasks))
