@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions.units import unit_weight, unit_weight_corrected
+from pricewell.session import broadcast_if_small, materialize
 
 # Columns that identify one observation across export files.
 OBSERVATION_COLUMNS = ("date", "admin1", "admin2", "market", "category", "commodity", "unit", "pricetype")
@@ -30,6 +31,39 @@ def unit_weights_corrected(raw: DataFrame) -> DataFrame:
     )
 
 
+def unit_conversion_review(raw: DataFrame, typed: DataFrame) -> DataFrame:
+    """Unit labels that the loader and the corrected conversion weigh differently, and what each affects.
+
+    ``typed`` is the feed as read by the loader, with the raw label as ``label``.
+    ``facts`` counts its rows. ``mart_groups`` counts the monthly-average groups
+    that hold a fact with the label. A fact reaches one group for every category of
+    its commodity and every county of its market name, so the groups are counted
+    from those two numbers instead of writing the repeated join out.
+    """
+    differing = unit_weights_corrected(raw).where("unit_weight <> reference_weight").drop("rows")
+    differing = broadcast_if_small(materialize(differing))
+    categories = typed.groupBy("commodity").agg(_different("category").alias("categories"))
+    counties = typed.groupBy("market").agg(_different("admin2").alias("counties"))
+    month = F.trunc("date", "month").alias("month")
+    months = (
+        typed.join(differing.select(F.col("unit").alias("label")), "label", "left_semi")
+        .groupBy("label", "commodity", "market", month)
+        .agg(F.count("*").alias("facts"))
+    )
+    # Facts without a commodity or market name reach no group.
+    reached = months.join(categories, "commodity", "left").join(counties, "market", "left")
+    groups = F.coalesce(F.col("categories") * F.col("counties"), F.lit(0))
+    totals = reached.groupBy("label").agg(F.sum("facts").alias("facts"), F.sum(groups).alias("mart_groups"))
+    return differing.join(totals, F.col("unit") == F.col("label")).select(
+        "unit", "reference_weight", "unit_weight", "facts", "mart_groups"
+    )
+
+
+def _different(column: str) -> Column:
+    """How many different values a group has, null being one."""
+    return F.count_distinct(column) + F.max(F.col(column).isNull().cast("int"))
+
+
 def duplicate_observations(raw: DataFrame) -> DataFrame:
     """Groups of feed rows equal in every column (null equal to null), two or more rows."""
     cols = raw.columns

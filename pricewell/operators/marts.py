@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.prices import (
@@ -231,6 +231,36 @@ def price_trend_series(facts: DataFrame) -> DataFrame:
     )
 
 
+def price_volatility(facts: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """How much each commodity's monthly price per kg varied in each market over twelve months.
+
+    ``variation`` is the sample standard deviation of the monthly averages in the
+    twelve calendar months up to ``month_start``, divided by their mean. Months
+    without an average are left out, not filled. It is null for a single month or
+    a mean of 0; ``unstable`` tells whether it exceeds ``threshold``. Facts without
+    a commodity, a market or a price per kg don't count.
+    """
+    monthly = (
+        facts.where("commodity_name IS NOT NULL AND market_name IS NOT NULL AND price_per_kg IS NOT NULL")
+        .groupBy("commodity_name", "market_name", F.trunc("date_key", "month").alias("month_start"))
+        .agg(exact_rounded_mean(F.sum("price_per_kg"), F.count("price_per_kg")).alias("average_price"))
+    )
+    number = F.year("month_start") * 12 + F.month("month_start")
+    year = Window.partitionBy("commodity_name", "market_name").orderBy(number).rangeBetween(-11, 0)
+    price = F.col("average_price").cast("double")
+    mean = F.avg(price).over(year)
+    # A single month has no deviation, which Spark gives as null.
+    variation = F.round(F.when(mean != 0, F.stddev_samp(price).over(year) / mean), 6)
+    return monthly.select(
+        "commodity_name",
+        "market_name",
+        "month_start",
+        "average_price",
+        F.count("average_price").over(year).cast("int").alias("months"),
+        variation.alias("variation"),
+    ).withColumn("unstable", F.col("variation") > threshold)
+
+
 def latest_price_per_market(facts: DataFrame) -> DataFrame:
     """The most recent priced fact of each commodity in each market.
 

@@ -242,6 +242,31 @@ def quarantine_keys(cleaned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return facts.unionByName(commodities).unionByName(markets)
 
 
+def quarantine_summary(loads: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Rows set aside by every load under every table and rule, zeros included.
+
+    Loads are those of either table, and rows without a load form one more.
+    ``quarantined_share`` is their part of the rows that the load checked, null if
+    it checked none or isn't known.
+    """
+    # One row for each rule that the schema declares, so this list stays short.
+    rules = [(r.table_name, r.rule) for r in quarantine.select("table_name", "rule").distinct().collect()]
+    each = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule")) for t, r in rules])
+    known = loads.select("load_id", "started_at", "status", "rows_checked")
+    key = ["load_id", "table_name", "rule"]
+    counts = quarantine.groupBy(*key).agg(F.count("*").alias("n"))
+    # A grid of zeros added to the counts needs no join on a key that may be null.
+    grid = loads.select("load_id").union(quarantine.select("load_id")).distinct()
+    if not rules:
+        grid, each = grid.limit(0), F.array(F.struct(F.lit("").alias("table_name"), F.lit("").alias("rule")))
+    grid = grid.select("load_id", F.explode(each).alias("r")).select("load_id", "r.*", F.lit(0).cast("long").alias("n"))
+    totals = grid.union(counts).groupBy(*key).agg(F.sum("n").alias("quarantined_rows"))
+    share = F.try_divide(F.col("quarantined_rows").cast("double"), F.col("rows_checked").cast("double"))
+    return totals.join(known, "load_id", "left").select(
+        *key, "started_at", "status", "rows_checked", "quarantined_rows", share.alias("quarantined_share")
+    )
+
+
 def validate_load_batch(cleaned: DataFrame) -> DataFrame:
     """Every rejected tuple of a load batch with the rule it breaks."""
     return quarantine_keys(cleaned)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricewell.functions.prices import PRICE_TYPE, WEIGHT_TYPE, quantize
 from pricewell.functions.text import key_text
 from pricewell.schema import DIM_COMMODITY, DIM_MARKET, FACT_PRICES, TableSpec
+from pricewell.session import broadcast_if_small, materialize
 
 
 def dim_commodity_rows(cleaned: DataFrame) -> DataFrame:
@@ -85,8 +86,6 @@ def assign_dense_ids(
     identical rows) holding a third of the batch. Callers pass a stored or
     checkpointed frame, so that position is the same on every read.
     """
-    from pricewell.session import materialize
-
     tie = df.withColumn("_tie", F.monotonically_increasing_id())
     ordered = materialize(tie.orderBy(*order_by, F.col("_tie"))).drop("_tie")
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
@@ -102,12 +101,15 @@ def assign_dense_ids(
     return out.drop("_pid", "_pos", "_off")
 
 
-def number_dimension(rows: DataFrame, spec: TableSpec, start_after: int = 0) -> DataFrame:
-    """Dimension rows with ids after ``start_after`` in ascending tuple order, nulls first."""
+def number_dimension(rows: DataFrame, spec: TableSpec, start_after: int = 0, by: tuple[str, ...] = ()) -> DataFrame:
+    """Dimension rows with ids after ``start_after`` in ascending tuple order, nulls first.
+
+    ``by`` names columns that come before the tuple in that order and stay in the result.
+    """
     if spec.id_column is None:
         return rows.select(*spec.columns)
-    order = [F.col(c).asc_nulls_first() for c in _id_order(spec)]
-    return assign_dense_ids(rows, order, spec.id_column, start_after).select(*spec.columns)
+    order = [F.col(c).asc_nulls_first() for c in (*by, *_id_order(spec))]
+    return assign_dense_ids(rows, order, spec.id_column, start_after).select(*spec.columns, *by)
 
 
 def _id_order(spec: TableSpec) -> tuple[str, ...]:
@@ -116,10 +118,31 @@ def _id_order(spec: TableSpec) -> tuple[str, ...]:
     return spec.tuple_columns
 
 
-def number_facts(facts: DataFrame, start_after: int, created_at: Column) -> DataFrame:
+def number_facts(facts: DataFrame, start_after: int, created_at: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows with dense ids after ``start_after`` ascending with date_key."""
     numbered = assign_dense_ids(facts, [F.col("date_key").asc_nulls_first()], "fact_id", start_after)
-    return numbered.withColumn("created_at", created_at.cast("timestamp_ntz")).select(*FACT_PRICES.columns)
+    return numbered.withColumn("created_at", created_at.cast("timestamp_ntz")).select(*FACT_PRICES.columns, *carry)
+
+
+def link_dimensions(cleaned: DataFrame, dim_commodity: DataFrame, dim_market: DataFrame) -> DataFrame:
+    """Cleaned rows with the ids of their own commodity and market rows, null where none is stored.
+
+    A commodity row is found by name, category and unit. Where that category was
+    kept out of the dimension, the row stored for the same name and unit is
+    taken. Nulls match nulls, and no row is repeated.
+    """
+
+    def lookup(dim: DataFrame, keys: tuple[str, ...], id_column: str, name: str) -> DataFrame:
+        return broadcast_if_small(dim.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], F.col(id_column).alias(name)))
+
+    def found(rows: DataFrame, dim: DataFrame, keys: tuple[str, ...], id_column: str, name: str) -> DataFrame:
+        same = [F.col(k).eqNullSafe(F.col(f"_{name}_{k}")) for k in keys]
+        return rows.join(lookup(dim, keys, id_column, name), same, "left").drop(*[f"_{name}_{k}" for k in keys])
+
+    rows = found(cleaned, dim_commodity, DIM_COMMODITY.tuple_columns, "commodity_id", "_own")
+    rows = found(rows, dim_commodity.where("unit IS NOT NULL"), DIM_COMMODITY.natural_key, "commodity_id", "_unit")
+    rows = rows.withColumn("commodity_id", F.coalesce("_own", "_unit")).drop("_own", "_unit")
+    return found(rows, dim_market, DIM_MARKET.tuple_columns, "market_id", "market_id")
 
 
 def star_from_cleaned(cleaned: DataFrame) -> dict[str, DataFrame]:

@@ -25,6 +25,16 @@ MART_TABLE = "avg_commodity_prices"
 STAGING_VIEW = "stg_cleaned_prices"
 
 
+VIEWS = {STAGING_VIEW: lambda warehouse: marts.stg_cleaned_prices(warehouse.read("fact_prices"))}
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse in a folder, with its published views available by name in this session."""
+    warehouse = Warehouse(spark, root, VIEWS)
+    warehouse.register_views()
+    return warehouse
+
+
 def with_retries(fn: Callable[[], T], retries: int = 2, delay_seconds: float = 300.0, sleep=time.sleep) -> T:
     """Run ``fn``; on failure retry at most ``retries`` times, ``delay_seconds`` apart."""
     for attempt in range(retries + 1):
@@ -39,7 +49,8 @@ def with_retries(fn: Callable[[], T], retries: int = 2, delay_seconds: float = 3
 
 def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Publish the staging view and replace the monthly-average mart; returns the mart."""
-    marts.stg_cleaned_prices(warehouse.read("fact_prices")).createOrReplaceTempView(STAGING_VIEW)
+    warehouse.views = VIEWS | warehouse.views
+    warehouse.publish(STAGING_VIEW)
     mart = marts.avg_commodity_prices(
         warehouse.read("fact_prices"),
         warehouse.read("dim_commodity"),

@@ -15,7 +15,6 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,10 +32,15 @@ from pricewell.schema import (
     SPECS,
     STAR_TABLES,
 )
-from pricewell.session import materialize, stage
+from pricewell.session import broadcast_if_small, materialize, stage
 from pricewell.sources.feed import read_price_feed
 from pricewell.sources.warehouse import Change, Mirror, Warehouse
 
+STAR = tuple(t.name for t in STAR_TABLES)
+
+# Ids of a fact's own dimension rows, stored beside it by a linked load.
+LINKS = ("commodity_id", "market_id")
+
 COUNT_SCHEMA = StructType(
     [
         StructField("step", StringType(), False),
@@ -124,11 +128,14 @@ def full_refresh_load(
     mirror: Mirror | None = None,
     load_time: _dt.datetime | None = None,
     corrected_units: bool = False,
+    linked: bool = False,
 ) -> LoadResult:
     """Replace the whole star schema (and its mirror) from the whole raw feed.
 
     Ids restart at 1. All four tables switch in one commit after every new
-    version is written, so a failure leaves the previous star in place.
+    version is written, so a failure leaves the previous star in place. With
+    ``linked``, each fact is stored with the ids of its own commodity and market
+    rows (``LINKS``), so that joins by id never repeat it.
     """
     load_id = f"full-{uuid.uuid4().hex[:12]}"
     created = F.lit(load_time or _now()).cast("timestamp_ntz")
@@ -149,13 +156,17 @@ def full_refresh_load(
             ("written", spec.name, n_tuples[spec.name] - n_bad_tuples[spec.name]),
         ]
         tables[spec.name] = star.number_dimension(kept, spec, 0)
-    facts = star.number_facts(star.fact_rows(plan.accepted), 0, created)
+    versions = {t: warehouse.write_version(t, df) for t, df in tables.items()}
+    accepted, carry = plan.accepted, ()
+    if linked:
+        dims = [warehouse.read_version(t, versions[t]) for t in ("dim_commodity", "dim_market")]
+        accepted, carry = star.link_dimensions(accepted, *dims), LINKS
+    facts = star.number_facts(star.fact_rows(accepted, carry), 0, created, carry)
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_kept - n_rejected)]
 
     written = {spec.name: n_tuples[spec.name] - n_bad_tuples[spec.name] for spec in DIMENSIONS}
     changes = [
-        Change(t, "replace", warehouse.write_version(t, df), max_id=written[t] if SPECS[t].id_column else None)
-        for t, df in tables.items()
+        Change(t, "replace", path, max_id=written[t] if SPECS[t].id_column else None) for t, path in versions.items()
     ]
     changes.append(
         Change(
@@ -164,8 +175,30 @@ def full_refresh_load(
     )
     warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
     if mirror is not None:
-        mirror_star(warehouse, mirror)
-    return LoadResult(load_id, warehouse.read("fact_prices"), _count_rows(counts, spark), plan.rejected, True)
+        mirror.sync(warehouse, STAR)
+    return LoadResult(load_id, warehouse.read("fact_prices", carry), _count_rows(counts, spark), plan.rejected, True)
+
+
+def linked_facts(warehouse: Warehouse) -> DataFrame:
+    """Every fact of a linked load with its own commodity and market rows, none repeated."""
+    facts = warehouse.read("fact_prices", LINKS)
+    commodities = warehouse.read("dim_commodity").select("commodity_id", "category", "unit")
+    markets = warehouse.read("dim_market").select("market_id", "region", "county")
+    joined = facts.join(broadcast_if_small(commodities), "commodity_id", "left")
+    return joined.join(broadcast_if_small(markets), "market_id", "left").select(
+        "date_key",
+        "commodity_id",
+        "commodity_name",
+        "category",
+        "unit",
+        "market_id",
+        "market_name",
+        "region",
+        "county",
+        "price_value",
+        "unit_weight",
+        "price_per_kg",
+    )
 
 
 def incremental_load(
@@ -189,25 +222,44 @@ def incremental_load(
     were, and running it again appends everything exactly once. ``on_step``
     is called with each table's name after its rows are written.
     """
-    on_step = on_step or (lambda step: None)
-    load_id = f"incr-{uuid.uuid4().hex[:12]}"
-    created = F.lit(load_time or _now()).cast("timestamp_ntz")
     mark = warehouse.high_water_mark()
     typed = read_price_feed(raw)
     cleaned = clean_prices(typed, fills=fills, corrected_units=corrected_units)
     if mark is not None:
         cleaned = cleaned.where(F.col("date_key").cast("date") > F.lit(mark))
+    result = append_batch(warehouse, cleaned, raw.count(), load_time, on_step)
+    if mirror is not None:
+        mirror.sync(warehouse, STAR)
+    return result
+
+
+def append_batch(
+    warehouse: Warehouse,
+    cleaned: DataFrame,
+    n_read: int,
+    load_time: _dt.datetime | None = None,
+    on_step=None,
+    carry: tuple[str, ...] = (),
+    extra: tuple[Change, ...] = (),
+) -> LoadResult:
+    """Append cleaned rows as facts, with the dimension rows that aren't stored yet.
+
+    ``carry`` names columns to keep beside the facts, and ``extra`` changes to
+    commit with them. Nothing is written for an empty batch.
+    """
+    spark = warehouse.spark
+    on_step = on_step or (lambda step: None)
+    load_id = f"incr-{uuid.uuid4().hex[:12]}"
+    created = F.lit(load_time or _now()).cast("timestamp_ntz")
     plan = BatchPlan(cleaned)
-    n_read = raw.count()
     n_kept, n_rejected = plan.row_counts()
     counts: list[tuple[str, str, int]] = [("read", "price_feed", n_read), ("kept", "price_feed", n_kept)]
     if n_kept == 0:
         for spec in DIMENSIONS:
             counts += [(s, spec.name, 0) for s in ("candidates", "existing", "new", "quarantined", "written")]
         counts += [("quarantined", "fact_prices", 0), ("written", "fact_prices", 0)]
-        if mirror is not None and _mirror_is_behind(warehouse, mirror):
-            mirror_star(warehouse, mirror)
-        empty = spark.createDataFrame([], FACT_PRICES.schema)
+        empty = star.fact_rows(plan.accepted, carry).withColumn("fact_id", F.lit(0).cast("long"))
+        empty = empty.withColumn("created_at", created).select(*FACT_PRICES.columns, *carry)
         return LoadResult(load_id, empty, _count_rows(counts, spark), plan.rejected, False)
 
     n_tuples = plan.tuple_counts()
@@ -240,16 +292,14 @@ def incremental_load(
         on_step(name)
 
     first_fact = warehouse.max_id("fact_prices")
-    facts = star.number_facts(star.fact_rows(plan.accepted), first_fact, created)
+    facts = star.number_facts(star.fact_rows(plan.accepted, carry), first_fact, created, carry)
     n_facts = n_kept - n_rejected
     counts += [("quarantined", "fact_prices", n_rejected), ("written", "fact_prices", n_facts)]
     if n_facts:
         version = warehouse.write_version("fact_prices", facts)
         changes.append(Change("fact_prices", "append", version, plan.last_day, first_fact + n_facts))
         on_step("fact_prices")
-    warehouse.commit(changes + _audit_changes(warehouse, plan, load_id, counts), load_id)
-    if mirror is not None:
-        mirror_star(warehouse, mirror)
+    warehouse.commit([*changes, *extra, *_audit_changes(warehouse, plan, load_id, counts)], load_id)
     return LoadResult(load_id, facts, _count_rows(counts, spark), plan.rejected, True)
 
 
@@ -263,27 +313,30 @@ def _audit_changes(warehouse: Warehouse, plan: BatchPlan, load_id: str, counts:
     ]
 
 
-def _mirror_is_behind(warehouse: Warehouse, mirror: Mirror) -> bool:
-    """Whether a mirror table is missing or holds another number of rows than the stored one."""
-    for table in STAR_TABLES:
-        try:
-            mirrored = mirror.read(table.name).count()
-        except AnalysisException:
-            return True
-        if mirrored != warehouse.read(table.name).count():
-            return True
-    return False
-
-
 def mirror_star(warehouse: Warehouse, mirror: Mirror, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Overwrite each mirror table with the stored table; returns (mirror_name, row_count)."""
-    names = tables or tuple(t.name for t in STAR_TABLES)
+    names = tables or STAR
     for t in names:
         mirror.overwrite(t, warehouse.read(t))
     rows = [(Mirror.mirror_name(t), mirror.read(t).count()) for t in names]
     return warehouse.spark.createDataFrame(rows, "mirror_name string, row_count long")
 
 
+def sync_mirror(warehouse: Warehouse, mirror: Mirror) -> DataFrame:
+    """Add to each mirror table the rows that it lacks; returns the row counts before, added and after.
+
+    Only versions that the mirror has not copied yet are read. A second run
+    adds nothing.
+    """
+    held = mirror.versions()
+    before = {t: mirror.read(t).count() if Mirror.mirror_name(t) in held else 0 for t in STAR}
+    mirror.sync(warehouse, STAR)
+    after = {t: mirror.read(t).count() for t in STAR}
+    rows = [(Mirror.mirror_name(t), before[t], after[t] - before[t], after[t]) for t in STAR]
+    schema = "mirror_name string, rows_before long, rows_added long, rows_after long"
+    return warehouse.spark.createDataFrame(rows, schema)
+
+
 def mirror_batch_only(raw: DataFrame, warehouse: Warehouse, mirror: Mirror) -> DataFrame:
     """The loader's original mirror: each mirror table becomes the current batch only.
 

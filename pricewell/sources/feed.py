@@ -7,6 +7,8 @@ Parquet reads only eight columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from pricewell.functions.prices import price_is_bad, price_number
 from pricewell.functions.text import NULL_TOKENS, null_tokens
 from pricewell.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS
 
-REQUIRED_COLUMNS = ("date", "commodity", "price")
+REQUIRED_COLUMNS = ("date", "commodity", "unit", "price")
 
 
-def load_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_raw_feed(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """The raw feed as landed, every column kept (text where the file has text).
 
     CSV is read as text with a header; doubled quotes are unescaped and no
@@ -26,7 +28,7 @@ def load_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     visible to ``read_price_feed``.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.parquet(*([path] if isinstance(path, str) else path))
     if fmt == "csv":
         return (
             spark.read.option("header", True)
@@ -39,6 +41,24 @@ def load_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
+def load_exports(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Export files with different columns, read together by column name.
+
+    A column that an export lacks reads as null in its rows. An export without a
+    required column fails the run. Only the files' columns are looked at one by
+    one; files with the same columns are read together.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        columns = load_raw_feed(spark, path, fmt).columns
+        missing = [c for c in REQUIRED_COLUMNS if c not in columns]
+        if missing:
+            raise ValueError(f"{path} lacks columns: {missing}")
+        layouts.setdefault(tuple(columns), []).append(path)
+    exports = [load_raw_feed(spark, same, fmt) for same in layouts.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+
+
 def read_price_feed(
     raw: DataFrame,
     tokens: tuple[str, ...] = NULL_TOKENS,
@@ -50,8 +70,8 @@ def read_price_feed(
     One row per raw row, repeats kept. ``price`` is null both for a missing
     price and for unreadable text; ``price_bad`` tells them apart. A null or
     unparseable date fails the job. ``extra`` columns (such as the delivery
-    time) are carried through unchanged. Columns other than the date, the
-    commodity and the price may be absent and are then null.
+    time) are carried through unchanged. The market, its region and county, and
+    the category may be absent and are then null.
     """
     missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
     if missing:

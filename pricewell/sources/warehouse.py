@@ -15,7 +15,9 @@ such as landed copies of a star written by an earlier loader.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -40,7 +42,7 @@ COMMIT_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class Change:
-    """One table change in a commit: replace the table, append to it, or empty it.
+    """One change in a commit: replace a table, append to it, empty it, or publish a view.
 
     ``max_date`` records the greatest date_key of a fact version and
     ``max_id`` the greatest id of a version, so the high-water mark and the
@@ -55,11 +57,17 @@ class Change:
 
 
 class Warehouse:
-    """The star tables and their audit tables under one root folder."""
+    """The star tables and their audit tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``views`` builds, by name, the views that can be published. A published
+    view is kept in the commit log: ``register_views`` makes it known to the
+    session, and every commit renews it, so it always shows the stored rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, views: dict[str, Callable[[Warehouse], DataFrame]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.views = views or {}
         self._log_cache: list | None = None
 
     # --- commit log ----------------------------------------------------------
@@ -88,16 +96,20 @@ class Warehouse:
     def refresh(self) -> None:
         self._log_cache = None
 
-    def versions(self) -> dict[str, list[str]]:
-        """Current version paths of every table, oldest first."""
-        current: dict[str, list[str]] = {}
+    def _current(self) -> dict[str, list]:
+        """The log records that make up every table now, oldest first."""
+        current: dict[str, list] = {}
         for r in self._log_rows():
             if r.kind in ("replace", "empty"):
                 current[r.table_name] = []
             if r.kind in ("replace", "append") and r.path:
-                current.setdefault(r.table_name, []).append(r.path)
+                current.setdefault(r.table_name, []).append(r)
         return current
 
+    def versions(self) -> dict[str, list[str]]:
+        """Current version paths of every table, oldest first."""
+        return {table: [r.path for r in records] for table, records in self._current().items()}
+
     def committed_loads(self) -> set[str]:
         return {r.load_id for r in self._log_rows() if r.load_id}
 
@@ -110,14 +122,33 @@ class Warehouse:
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         # This object wrote the record, so it extends its copy instead of reading the log again.
         self._log_cache = list(rows) + [Row(**dict(zip(COMMIT_SCHEMA.names, r))) for r in record]
+        self.register_views()
+
+    # --- views ---------------------------------------------------------------
+
+    def publish(self, view: str) -> DataFrame:
+        """Keep a view in the warehouse and register it; publishing it again changes nothing."""
+        if not any(r.kind == "view" and r.table_name == view for r in self._log_rows()):
+            self.commit([Change(view, "view", None)])
+        else:
+            self.register_views()
+        return self.spark.table(view)
+
+    def register_views(self) -> None:
+        """Make every published view known to the session, over the rows stored now."""
+        for view in {r.table_name for r in self._log_rows() if r.kind == "view"} & set(self.views):
+            self.views[view](self).createOrReplaceTempView(view)
 
     # --- tables --------------------------------------------------------------
 
     def exists(self, table: str) -> bool:
         return table in self.versions()
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table; an absent or emptied table reads as empty."""
+    def read(self, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
+        """The current rows of a table; an absent or emptied table reads as empty.
+
+        ``carry`` names stored columns beyond the declared ones to read too.
+        """
         paths = self.versions().get(table, [])
         schema = SPECS[table].schema if table in SPECS else None
         if not paths:
@@ -126,9 +157,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
-            return reader.parquet(*paths).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            return reader.parquet(*paths).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *carry)
         return reader.parquet(*paths)
 
+    def read_version(self, table: str, path: str) -> DataFrame:
+        """The rows of one version of a star table."""
+        return self.spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in SPECS[table].schema.fields])
+
     def write_version(self, table: str, df: DataFrame) -> str:
         """Write rows to a new, not yet visible version folder and return its path."""
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
@@ -169,15 +204,7 @@ class Warehouse:
 
     def _recorded(self, table: str, field: str) -> list:
         """The recorded value of ``field`` for each current version of ``table``."""
-        values: list = []
-        for r in self._log_rows():
-            if r.table_name != table:
-                continue
-            if r.kind in ("replace", "empty"):
-                values = []
-            if r.kind in ("replace", "append") and r.path:
-                values.append(r[field])
-        return values
+        return [r[field] for r in self._current().get(table, [])]
 
     def high_water_mark(self):
         """Greatest stored fact date_key, or None when no fact is stored.
@@ -208,12 +235,16 @@ class Warehouse:
         return int(v) if v is not None else 0
 
 
-class Mirror:
-    """A second store holding copies of the star under upper-cased table names."""
+class Mirror(Warehouse):
+    """A second store holding copies of the star under upper-cased table names.
+
+    The folder of each copied version is named for the version it was copied
+    from. So the mirror knows what it holds, and ``sync`` copies only what is
+    missing, whatever happened to the loads or copies before.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict[str, str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.fmt = fmt
         self.options = options or {}
 
@@ -221,12 +252,50 @@ class Mirror:
     def mirror_name(table: str) -> str:
         return table.upper()
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{self.mirror_name(table)}"
+    def _copy(self, table: str, df: DataFrame, source: str) -> str:
+        path = f"{self.root}/{self.mirror_name(table)}/{source}-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).options(**self.options).mode("errorifexists").save(path)
+        return path
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Create or replace the mirror table whole."""
-        df.write.format(self.fmt).options(**self.options).mode("overwrite").save(self.path(table))
+        self.commit([Change(self.mirror_name(table), "replace", self._copy(table, df, "rows"))])
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).options(**self.options).load(self.path(table))
+        """The rows of a mirror table; one that was never copied raises a KeyError."""
+        paths = self.versions()[self.mirror_name(table)]
+        if not paths:
+            return self.spark.createDataFrame([], SPECS[table].schema)
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        return reader.load(paths)
+
+    def sync(self, warehouse: Warehouse, tables: tuple[str, ...]) -> dict[str, int]:
+        """Bring mirror tables level with the stored ones; returns the rows copied for each.
+
+        Versions appended since the last copy are appended. A table that was
+        replaced or emptied since, or that the mirror lacks, is copied whole.
+        All tables switch in one commit.
+        """
+        changes, copied = [], {}
+        for table in tables:
+            name = self.mirror_name(table)
+            held = self.versions().get(name)
+            known = [path.rsplit("/", 1)[1].split("-")[0] for path in held or []]
+            stored = [(_fingerprint(r), r.path) for r in warehouse._current().get(table, [])]
+            level = held is not None and known == [mark for mark, _ in stored[: len(known)]]
+            missing = stored[len(known) :] if level else stored
+            copied[table] = 0
+            if not level:
+                changes.append(Change(name, "empty", None))
+            for mark, path in missing:
+                target = self._copy(table, warehouse.read_version(table, path), mark)
+                copied[table] += self.spark.read.format(self.fmt).options(**self.options).load(target).count()
+                changes.append(Change(name, "append", target))
+        if changes:
+            self.commit(changes)
+        return copied
+
+
+def _fingerprint(record: Row) -> str:
+    """A name for one committed version; a path that is committed again counts as a new one."""
+    return hashlib.sha256(f"{record.seq}|{record.path}".encode()).hexdigest()[:24]

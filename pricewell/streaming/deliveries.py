@@ -33,12 +33,7 @@ def new_deliveries(batch: DataFrame, store: Warehouse) -> list[str]:
     return sorted(r.folder for r in folders.collect())
 
 
-def loaded(store: Warehouse, folders: list[str], last_day=None) -> Change:
-    """The change that records these folders, with the greatest date in them; commit it with their rows."""
-    rows = store.spark.createDataFrame([(f, last_day) for f in folders], "folder string, last_day date")
+def loaded(store: Warehouse, folders: list[str]) -> Change:
+    """The change that records these folders; commit it with their rows."""
+    rows = store.spark.createDataFrame([(f,) for f in folders], "folder string")
     return Change(LOADED, "append", store.write_version(LOADED, rows.coalesce(1)))
-
-
-def last_day(store: Warehouse):
-    """The greatest date in any delivery taken in so far, or None."""
-    return store.read(LOADED).agg(F.max("last_day")).first()[0] if store.exists(LOADED) else None

@@ -23,13 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pricewell.operators import star
 from pricewell.operators.marts import exact_rounded_mean
-from pricewell.plans.replay import DELIVERY, first_dimension_rows, replay
-from pricewell.schema import DIMENSIONS, FACT_PRICES
-from pricewell.session import materialize
+from pricewell.plans.replay import delivery_changes, replay
 from pricewell.sources.warehouse import Change, Warehouse
-from pricewell.streaming.deliveries import last_day, loaded, new_deliveries
+from pricewell.streaming.deliveries import loaded, new_deliveries
 
 HISTOGRAM = "price_histogram"
 MONTHLY_PARTIALS = "monthly_partials"
@@ -61,41 +58,12 @@ class StreamingLoader:
         if not folders:
             return
         load_id = f"stream-{uuid.uuid4().hex[:12]}"
-        # As within a batch, every row of an earlier delivery counts, stored or not.
-        mark = max((d for d in (wh.high_water_mark(), last_day(wh)) if d is not None), default=None)
-        result = replay(wh.spark.read.parquet(*folders), mark, self._prior_histogram())
-        accepted = materialize(result.appended)
+        result = replay(wh.spark.read.parquet(*folders), wh.high_water_mark(), self._prior_histogram())
         self.on_step("cleaned")
-
-        changes = [Change(HISTOGRAM, "append", wh.write_version(HISTOGRAM, result.histogram_delta))]
-        cleaned = accepted.unionByName(result.rejected.drop("quarantine_rule"))
-        keys = materialize(result.rejected_tuples)
-        for spec in DIMENSIONS:
-            cand = first_dimension_rows(cleaned, keys, spec)
-            new = materialize(star.new_dimension_rows(cand, wh.read(spec.name), spec))
-            n_new = new.count()
-            if n_new:
-                start = wh.max_id(spec.name)
-                rows = star.number_dimension(new, spec, start)
-                last = start + n_new if spec.id_column else None
-                changes.append(Change(spec.name, "append", wh.write_version(spec.name, rows), max_id=last))
-        self.on_step("dimensions")
-
-        facts = star.fact_rows(accepted, carry=("received_at", DELIVERY))
-        first_fact = wh.max_id("fact_prices")
-        numbered = star.assign_dense_ids(
-            facts, [F.col(DELIVERY).asc(), F.col("date_key").asc_nulls_first()], "fact_id", first_fact
-        )
-        stored = numbered.withColumn("created_at", F.col("received_at").cast("timestamp_ntz")).select(*FACT_PRICES.columns)
-        r = accepted.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("date_key").cast("date")).alias("d")).first()
-        version = wh.write_version("fact_prices", stored)
-        changes.append(Change("fact_prices", "append", version, r.d, first_fact + r.n))
-        partials = monthly_partials(stored)
-        changes.append(Change(MONTHLY_PARTIALS, "append", wh.write_version(MONTHLY_PARTIALS, partials)))
-        rejected = result.rejected.withColumn("load_id", F.lit(load_id))
-        changes.append(Change("quarantine", "append", wh.write_version("quarantine", rejected)))
-        newest = result.deliveries.agg(F.max("_dmax")).first()[0]
-        changes.append(loaded(wh, folders, newest))
+        facts, changes = delivery_changes(wh, result, load_id)
+        changes.append(Change(HISTOGRAM, "append", wh.write_version(HISTOGRAM, result.histogram_delta)))
+        changes.append(Change(MONTHLY_PARTIALS, "append", wh.write_version(MONTHLY_PARTIALS, monthly_partials(facts))))
+        changes.append(loaded(wh, folders))
         self.on_step("written")
         wh.commit(changes, load_id)
         self.on_step("committed")
@@ -130,17 +98,3 @@ def monthly_average(partials: DataFrame) -> DataFrame:
             exact_rounded_mean(F.col("s"), F.col("n")).alias("average_price"),
         )
     )
-
-
-def loaded_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts the streaming loader stored, with the delivery that appended each."""
-    f = warehouse.read("fact_prices")
-    return f.select(
-        F.col("created_at").cast("timestamp").alias("loaded_at"),
-        "date_key",
-        "commodity_name",
-        "market_name",
-        "price_value",
-        "unit_weight",
-        "price_per_kg",
-    )

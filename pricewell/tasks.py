@@ -109,10 +109,10 @@ def feed_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_commodity_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart over the stored star, replacing the stored mart table; returns the stored mart."""
+    """The mart over the stored star; every run replaces the one stored mart table."""
     from pricewell.plans.jobs import build_marts
 
-    wh, _ = stored_warehouse(spark, data_dir, "mart")
+    wh, _ = stored_warehouse(spark, data_dir, "mart", lasting=True)
     return build_marts(spark, wh)
 
 
@@ -136,6 +136,25 @@ def stg_cleaned_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(STAGING_VIEW)
 
 
+def reopened_staging_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view, published before a load and read after it in a new session."""
+    from pricewell.plans.jobs import STAGING_VIEW, open_warehouse
+    from pricewell.plans.load import incremental_load
+
+    adopted, _ = stored_warehouse(spark, data_dir, "reopened")
+    wh = open_warehouse(spark, adopted.root)
+    wh.publish(STAGING_VIEW)
+    incremental_load(spark, raw_feed(spark, data_dir), wh, None, _load_time())
+    later = spark.newSession()
+    open_warehouse(later, adopted.root)
+    return later.table(STAGING_VIEW)
+
+
+def price_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each commodity's monthly price varied in each market over twelve months."""
+    return marts.price_volatility(stored_table(spark, data_dir, "fact_prices"))
+
+
 def price_trend_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price-per-kg series per commodity with month-on-month change, for trend charts."""
     return marts.price_trend_series(stored_table(spark, data_dir, "fact_prices"))
@@ -158,19 +177,24 @@ def _load_time():
     return dt.datetime.fromisoformat(LOAD_TIME)
 
 
-def new_warehouse(spark: SparkSession, label: str):
-    """An empty warehouse and mirror in a new folder for one run."""
-    from pricewell.session import scratch_folder
+def new_warehouse(spark: SparkSession, label: str, lasting: bool = False):
+    """A warehouse and mirror for one run, empty and in a new folder, or with ``lasting`` in one that runs share."""
+    import uuid
+
+    from pricewell.session import checkpoint_root, scratch_folder
     from pricewell.sources.warehouse import Mirror, Warehouse
 
     base = spark.conf.get("pricewell.warehouse.dir", None)
-    root = f"{base.rstrip('/')}/{label}-{__import__('uuid').uuid4().hex[:8]}" if base else scratch_folder(spark, label)
+    if lasting:
+        root = f"{(base or checkpoint_root(spark)).rstrip('/')}/{label}"
+    else:
+        root = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:8]}" if base else scratch_folder(spark, label)
     return Warehouse(spark, f"{root}/warehouse"), Mirror(spark, f"{root}/mirror")
 
 
-def stored_warehouse(spark: SparkSession, data_dir: str, label: str):
+def stored_warehouse(spark: SparkSession, data_dir: str, label: str, lasting: bool = False):
     """A warehouse whose current tables are the landed wh_* files (adopted, not copied)."""
-    wh, mirror = new_warehouse(spark, label)
+    wh, mirror = new_warehouse(spark, label, lasting)
     wh.adopt({t: table_path(data_dir, src) for t, src in STORED.items()})
     return wh, mirror
 
@@ -183,6 +207,15 @@ def full_refresh_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh_load(spark, raw_feed(spark, data_dir), wh, mirror, _load_time()).facts
 
 
+def linked_star_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full refresh whose facts carry the ids of their own dimension rows; returns them joined by id."""
+    from pricewell.plans.load import full_refresh_load, linked_facts
+
+    wh, mirror = new_warehouse(spark, "linked")
+    full_refresh_load(spark, raw_feed(spark, data_dir), wh, mirror, _load_time(), linked=True)
+    return linked_facts(wh)
+
+
 def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new observations to the stored star; returns the appended facts."""
     from pricewell.plans.load import incremental_load
@@ -246,6 +279,17 @@ def mirror_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_star(wh, mirror)
 
 
+def mirror_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to a mirror the rows of a load that stopped before it reached the mirror."""
+    from pricewell.plans.load import incremental_load, sync_mirror
+
+    wh, mirror = stored_warehouse(spark, data_dir, "mirror-sync")
+    sync_mirror(wh, mirror)
+    # A load that is given no mirror leaves it as one does that stopped before its last step.
+    incremental_load(spark, raw_feed(spark, data_dir), wh, None, _load_time())
+    return sync_mirror(wh, mirror)
+
+
 def mirror_batch_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch-only mirror of the current incremental batch."""
     from pricewell.plans.load import mirror_batch_only
@@ -354,6 +398,24 @@ def unit_weights_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_weights_corrected(raw_feed(spark, data_dir))
 
 
+def unit_conversion_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit labels that the corrected conversion weighs differently, with the facts and mart groups they affect."""
+    from pyspark.sql import functions as F
+
+    from pricewell.operators.audits import unit_conversion_review
+
+    raw = raw_feed(spark, data_dir)
+    return unit_conversion_review(raw, read_price_feed(raw.withColumn("label", F.col("unit")), extra=("label",)))
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside by every load of the stored history, by table and rule."""
+    from pricewell.operators.quality import quarantine_summary
+
+    tables = [spark.read.parquet(table_path(data_dir, t)) for t in ("wh_load_runs", "wh_quarantine")]
+    return quarantine_summary(*tables)
+
+
 def market_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets and unpriced observations per commodity and month.
 
@@ -494,11 +556,37 @@ def assign_fact_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- replay of deliveries --------------------------------------------------------
 
 
+def _replayed_warehouse(spark: SparkSession, data_dir: str, label: str):
+    """A warehouse that holds every delivery, loaded in landing order."""
+    from pricewell.plans.replay import load_deliveries
+
+    wh, _ = new_warehouse(spark, label)
+    load_deliveries(raw_feed(spark, data_dir), wh)
+    return wh
+
+
 def incremental_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery loaded in landing order from an empty warehouse; final facts."""
-    from pricewell.plans.replay import replay, replay_facts
+    from pricewell.plans.replay import stored_facts
+
+    return stored_facts(_replayed_warehouse(spark, data_dir, "replay"))
+
+
+def replay_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity and market rows that successive deliveries build up, with the delivery that first brought each."""
+    from pricewell.plans.replay import stored_dimensions
+
+    return stored_dimensions(_replayed_warehouse(spark, data_dir, "replay-dimensions"))
+
+
+def late_row_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the rows that every delivery brought too late for its load; returns their facts."""
+    from pricewell.plans.replay import backfill_late_rows
+    from pricewell.schema import FACT_VALUE_COLUMNS
 
-    return replay_facts(replay(raw_feed(spark, data_dir)).appended)
+    wh = _replayed_warehouse(spark, data_dir, "backfill")
+    facts = backfill_late_rows(raw_feed(spark, data_dir), wh, _load_time()).facts
+    return facts.select("received_at", *FACT_VALUE_COLUMNS)
 
 
 def refresh_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:

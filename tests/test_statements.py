@@ -10,7 +10,7 @@ import pytest
 from pricewell import tasks
 from pricewell.operators import sql as statements
 
-TABLES = ["price_feed", "wh_dim_commodity", "wh_dim_market", "wh_dim_date", "wh_fact_prices"]
+TABLES = ["price_feed", "wh_load_runs", "wh_quarantine", "wh_dim_commodity", "wh_dim_market", "wh_dim_date", "wh_fact_prices"]
 
 FAST = [
     "read_price_feed",
@@ -40,6 +40,9 @@ FAST = [
     "mirror_batch_only",
     "price_trend_series",
     "price_revisions",
+    "price_volatility",
+    "quarantine_summary",
+    "unit_conversion_review",
     "unit_weights_corrected",
     "validate_load_batch",
     "check_bounds",

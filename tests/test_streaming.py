@@ -4,10 +4,10 @@ import datetime as dt
 
 import pytest
 
-from pricewell.plans.replay import replay, replay_facts
+from pricewell.plans.replay import replay, replay_facts, stored_facts
 from pricewell.sources.warehouse import Warehouse
 from pricewell.streaming.deliveries import delivery_stream
-from pricewell.streaming.loader import HISTOGRAM, StreamingLoader, loaded_facts
+from pricewell.streaming.loader import HISTOGRAM, StreamingLoader
 from pricewell.streaming.monitors import ArrivalMonitor
 
 SCHEMA = (
@@ -54,7 +54,7 @@ def test_deliveries_load_once_and_whole(spark, scratch, limit):
     _land(spark, scratch, [3])
     _load(spark, scratch, wh, "second", limit)
     raw = spark.createDataFrame([r for n in (1, 2, 3) for r in _delivery(n)], SCHEMA)
-    assert _rows(loaded_facts(wh)) == _rows(replay_facts(replay(raw).appended))
+    assert _rows(stored_facts(wh)) == _rows(replay_facts(replay(raw).appended))
     assert wh.read("fact_prices").count() == 30
     assert wh.read(HISTOGRAM).agg({"cnt": "sum"}).first()[0] == 27
     assert wh.read("dim_commodity").count() == wh.read("dim_market").count() == 1

@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricewell import tasks
 from pricewell.operators import marts
-from pricewell.plans.load import full_refresh_load, incremental_load, truncate_star
+from pricewell.plans.jobs import STAGING_VIEW, open_warehouse
+from pricewell.plans.load import STAR, full_refresh_load, incremental_load, linked_facts, sync_mirror, truncate_star
 from pricewell.session import checkpoint_root
-from pricewell.sources.feed import load_raw_feed, read_price_feed
+from pricewell.sources.feed import load_exports, load_raw_feed, read_price_feed
 from pricewell.sources.warehouse import Mirror, Warehouse
 
 # Made-up observations covering one commodity in two units, a missing price, a
@@ -231,8 +233,6 @@ def test_high_water_mark_of_missing_table_is_null(spark, scratch):
 
 
 def tasks_high_water_mark(spark, folder):
-    from pricewell import tasks
-
     return tasks.high_water_mark_job(spark, folder).first().mark
 
 
@@ -258,11 +258,12 @@ def test_max_ids_come_from_the_commit_log(spark, scratch):
 
 
 def test_feed_without_optional_columns(spark):
-    raw = spark.createDataFrame([("2024-01-15", "Maize", "50")], "date string, commodity string, price string")
+    raw = spark.createDataFrame([("2024-01-15", "Maize", "KG", "50")], "date string, commodity string, unit string, price string")
     row = read_price_feed(raw).first()
     assert (row.commodity, row.price, row.admin2, row.category) == ("Maize", 50.0, None, None)
-    with pytest.raises(ValueError, match="commodity"):
-        read_price_feed(raw.drop("commodity"))
+    for required in ("date", "commodity", "unit", "price"):
+        with pytest.raises(ValueError, match=required):
+            read_price_feed(raw.drop(required))
 
 
 def test_cluster_without_shared_folder_is_refused():
@@ -282,6 +283,85 @@ def test_cluster_without_shared_folder_is_refused():
 
 def test_mirror_that_missed_a_load_catches_up(spark, scratch):
     wh, mirror = Warehouse(spark, f"{scratch}/wh"), Mirror(spark, f"{scratch}/mirror")
-    full_refresh_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
-    incremental_load(spark, feed(spark, scratch, rows()), wh, mirror, LOAD_TIME)
-    assert mirror.read("fact_prices").count() == wh.read("fact_prices").count() == 10
+
+    def level():
+        return all(sorted(map(str, mirror.read(t).collect())) == sorted(map(str, wh.read(t).collect())) for t in STAR)
+
+    full_refresh_load(spark, feed(spark, scratch, rows(6)), wh, mirror, LOAD_TIME)
+    copied = mirror.versions()["FACT_PRICES"]
+    incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    added = {r.mirror_name: tuple(r[1:]) for r in sync_mirror(wh, mirror).collect()}
+    assert added == {"DIM_COMMODITY": (4, 2, 6), "DIM_MARKET": (4, 0, 4), "DIM_DATE": (1, 1, 2), "FACT_PRICES": (6, 4, 10)}
+    assert level() and mirror.versions()["FACT_PRICES"][:1] == copied, "the rows copied first stay as they are"
+    assert {r.rows_added for r in sync_mirror(wh, mirror).collect()} == {0}
+
+    # A refresh that stops before its mirror step leaves as many rows, but another price.
+    other = [line.replace(",KG,50", ",KG,51") for line in rows()]
+    full_refresh_load(spark, feed(spark, scratch, other), wh, None, LOAD_TIME)
+    incremental_load(spark, feed(spark, scratch, other), wh, mirror, LOAD_TIME)
+    assert level()
+
+
+def test_published_view_shows_later_loads_in_a_new_session(spark, scratch):
+    wh = open_warehouse(spark, f"{scratch}/wh")
+    incremental_load(spark, feed(spark, scratch, rows(6)), wh, None, LOAD_TIME)
+    assert wh.publish(STAGING_VIEW).count() == 6
+    incremental_load(spark, feed(spark, scratch, rows()), wh, None, LOAD_TIME)
+    assert spark.table(STAGING_VIEW).count() == 10
+    later = spark.newSession()
+    open_warehouse(later, f"{scratch}/wh")
+    assert later.table(STAGING_VIEW).count() == 10
+
+
+def test_linked_facts_join_their_own_rows_once(spark, scratch):
+    # Made-up rows: a second category for one unit, and a price without a market.
+    more = ["2024-02-15,Coast,Mombasa,Harbour,grain,Maize,KG,80", "2024-02-15,Coast,Mombasa,,oils,Oil,L,2"]
+    wh = Warehouse(spark, f"{scratch}/wh")
+    full_refresh_load(spark, feed(spark, scratch, rows() + more), wh, None, LOAD_TIME, linked=True)
+    got = [
+        (r.commodity_name, str(r.price_value), r.category, r.unit, r.county, r.market_id is None)
+        for r in linked_facts(wh).collect()
+    ]
+    assert len(got) == 12
+    assert ("Maize", "3600.00", "cereals", "90 KG", "Mombasa", False) in got
+    assert ("Maize", "60.00", "cereals", "KG", "Kisumu", False) in got
+    assert ("Maize", "80.00", "cereals", "KG", "Mombasa", False) in got, "the stored category of the unit"
+    assert ("Oil", "2.00", "oils", "L", None, True) in got
+    assert ("Salt", "0.00", "other", "200 G", None, False) in got
+
+
+def test_load_counts_by_hand(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    incremental_load(spark, feed(spark, scratch, rows(6)), wh, None, LOAD_TIME)
+    bad = ["2024-02-15,Coast,Mombasa,Harbour,cereals,Rice,KG,1e10"]
+    counted = incremental_load(spark, feed(spark, scratch, rows() + bad), wh, None, LOAD_TIME).counts
+    got = {(r.step, r.table_name): r.row_count for r in counted.collect()}
+    assert got[("read", "price_feed")] == 11 and got[("kept", "price_feed")] == 5
+    assert got[("quarantined", "fact_prices")] == 1 and got[("written", "fact_prices")] == 4
+    # Bread, Maize, Oil and Rice arrive; Maize in kilograms is stored already.
+    steps = ("candidates", "existing", "new", "quarantined", "written")
+    assert [got[(s, "dim_commodity")] for s in steps] == [4, 1, 3, 0, 3]
+    assert [got[(s, "dim_market")] for s in steps] == [2, 2, 0, 0, 0]
+    assert [got[(s, "dim_date")] for s in steps] == [1, 0, 1, 0, 1]
+
+
+def test_marts_straight_from_the_feed(spark, scratch):
+    raw = feed(spark, scratch, rows())
+    raw.coalesce(1).write.parquet(f"{scratch}/landed/price_feed.parquet")
+    mart = tasks.feed_average_prices_job(spark, f"{scratch}/landed")
+    assert {tuple(r[:6]): str(r.average_price) for r in mart.collect()} == EXPECTED_MART
+    newest = tasks.feed_latest_prices_job(spark, f"{scratch}/landed").collect()
+    assert len(newest) == 19 and {r.month_name for r in newest[:5]} == {"February"}
+
+
+def test_exports_with_different_columns(spark, scratch):
+    header = TINY_FEED.splitlines()[0].split(",")
+    whole = spark.createDataFrame([tuple(line.split(",")) for line in rows(2)], header)
+    whole.write.parquet(f"{scratch}/new")
+    whole.select("price", "unit", "market", "commodity", "date").write.parquet(f"{scratch}/old")
+    both = load_exports(spark, [f"{scratch}/old", f"{scratch}/new"])
+    got = sorted((r.price, r.market, r.category or "") for r in both.collect())
+    assert got == [("3600", "Harbour", ""), ("3600", "Harbour", "cereals"), ("50", "Harbour", ""), ("50", "Harbour", "cereals")]
+    whole.drop("unit").write.parquet(f"{scratch}/broken")
+    with pytest.raises(ValueError, match="broken lacks columns.*unit"):
+        load_exports(spark, [f"{scratch}/new", f"{scratch}/broken"])
