@@ -23,6 +23,8 @@ LEAF = 500
 BLOCK = 1000
 # The borders are medians of about this many vectors.
 SAMPLE = 20_000
+# Pairs whose leaves are compared at once; bounds the memory of a call.
+_AT_ONCE = 1 << 16
 
 
 class Forest:
@@ -77,8 +79,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _places(forest: Forest, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place) for every leaf of every tree that a row falls into; a place names tree and leaf."""
+    found = [forest.leaves(tree, unit) for tree in range(forest.trees)]
+    places = [leaves + (tree << 48) for tree, (_, leaves) in enumerate(found)]
+    rows, places = np.concatenate([rows for rows, _ in found]), np.concatenate(places)
+    order = np.argsort(rows, kind="stable")
+    return rows[order], places[order]
+
+
 def _placed(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """One row for every leaf of every tree that a vector falls into."""
+    """One row for every leaf that a vector falls into, with the list of all its leaves."""
     id_type = vectors.schema["id"].dataType.simpleString()
 
     def run(batches):
@@ -90,48 +101,71 @@ def _placed(vectors: DataFrame, forest: Forest) -> DataFrame:
             for dims in np.unique(sizes):
                 own = np.flatnonzero(sizes == dims)
                 unit = _unit(flat[starts[own][:, None] + np.arange(dims)])
-                for tree in range(forest.trees):
-                    rows, leaves = forest.leaves(tree, unit)
-                    taken = batch.take(pa.array(own[rows]))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            taken.column("id"),
-                            taken.column("vector"),
-                            pa.array(np.full(len(rows), tree, np.int32)),
-                            pa.array(np.full(len(rows), dims, np.int32)),
-                            pa.array(leaves),
-                        ],
-                        names=["id", "vector", "tree", "dims", "leaf"],
-                    )
-
-    return vectors.mapInArrow(run, f"id {id_type}, vector array<double>, tree int, dims int, leaf bigint")
-
-
-def _pairs(placed: DataFrame, cosine: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a leaf and are similar enough."""
+                rows, places = _places(forest, unit)
+                ends = np.searchsorted(rows, np.arange(len(own) + 1)).astype(np.int32)
+                all_places = pa.ListArray.from_arrays(pa.array(ends), pa.array(places)).take(pa.array(rows))
+                taken = batch.take(pa.array(own[rows]))
+                columns = [*taken.columns, all_places, pa.array(np.full(len(rows), dims, np.int32)), pa.array(places)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*taken.schema.names, "places", "dims", "place"])
+
+    schema = f"id {id_type}, vector array<double>, copies bigint, places array<bigint>, dims int, place bigint"
+    return vectors.select("id", "vector", "copies").mapInArrow(run, schema)
+
+
+def _first_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least place that each two lists of places, filled up with -1, have in common."""
+    least = np.full(len(left), np.iinfo(np.int64).max)
+    for column in left.T:
+        shared = (column[:, None] == right).any(axis=1) & (column >= 0)
+        least = np.where(shared, np.minimum(least, column), least)
+    return least
+
+
+def _links(placed: DataFrame, cosine: float) -> DataFrame:
+    """Rows (id, others, root): how many vectors an id is linked with, and a vector that joins its group.
+
+    A pair that shares several leaves counts in the first of them only, so the
+    counts can be added up and no pair is ever written.
+    """
     id_type = placed.schema["id"].dataType.simpleString()
-    key = ["tree", "dims", "leaf"]
+    key = ["dims", "place"]
     # Large leaves are split into blocks, and every two blocks meet in a task of their own.
     sizes = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocked = placed.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocked = blocked.select(
-        "id", "vector", "own", *key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
+    columns = ["id", "vector", "copies", "places", "own", *key]
+    blocked = blocked.select(*columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         unit = _unit(np.stack(rows["vector"].to_numpy()))
-        ids, own = rows["id"].to_numpy(), rows["own"].to_numpy()
+        own, copies = rows["own"].to_numpy(), rows["copies"].to_numpy()
         first, second = np.flatnonzero(own == rows["i"].iloc[0]), np.flatnonzero(own == rows["j"].iloc[0])
         a, b = np.nonzero(unit[first] @ unit[second].T >= cosine)
-        a, b = ids[first[a]], ids[second[b]]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        swap = a > b
-        return pd.DataFrame({"a": np.where(swap, b, a), "b": np.where(swap, a, b)}).drop_duplicates()
-
-    grouped = blocked.groupBy(*key, "i", "j")
-    return grouped.applyInPandas(compare, f"a {id_type}, b {id_type}").distinct()
+        a, b = first[a], second[b]
+        if rows["i"].iloc[0] == rows["j"].iloc[0]:
+            a, b = a[a < b], b[a < b]
+        lists = rows["places"].to_list()
+        places = np.full((len(lists), max(map(len, lists))), -1)
+        for row, found in zip(places, lists, strict=True):
+            row[: len(found)] = found
+        here = rows["place"].iloc[0]
+        parts = range(0, len(a), _AT_ONCE)
+        new = [_first_shared(places[a[k : k + _AT_ONCE]], places[b[k : k + _AT_ONCE]]) == here for k in parts]
+        new = np.concatenate(new) if new else np.empty(0, bool)
+        others = np.bincount(a[new], copies[b[new]], len(rows)) + np.bincount(b[new], copies[a[new]], len(rows))
+        low = np.arange(len(rows))
+        while True:
+            least, lower = np.minimum(low[a], low[b]), low.copy()
+            np.minimum.at(lower, a, least)
+            np.minimum.at(lower, b, least)
+            if (lower == low).all():
+                break
+            low = lower
+        linked = np.unique(np.concatenate([a, b]))
+        ids = rows["id"].to_numpy()
+        return pd.DataFrame({"id": ids[linked], "others": others[linked].astype(np.int64), "root": ids[low[linked]]})
+
+    return blocked.groupBy(*key, "i", "j").applyInPandas(compare, f"id {id_type}, others bigint, root {id_type}")
 
 
 def near_duplicate_vectors(
@@ -160,14 +194,13 @@ def near_duplicate_vectors(
     # Borders are fitted for the usual vector length; others are split at zero.
     lengths = [len(v) for v in sample]
     usual = max(set(lengths), key=lengths.count) if lengths else 0
-    fitted = np.array([v for v in sample if len(v) == usual], float).reshape(-1, usual)
+    fitted = np.array([v for v in sample if len(v) == usual], float)
     forest = Forest(_unit(fitted) if len(fitted) else fitted, depth, cosine)
 
-    pairs = stage(_pairs(stage(_placed(classes.select("id", "vector"), forest), "leaves"), cosine), "vector-pairs")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = classes.select(F.col("id").alias("b"), "copies")
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(pairs).withColumnRenamed("a", "id")
+    links = stage(_links(stage(_placed(classes, forest), "leaves"), cosine), "vector-links")
+    linked = links.groupBy("id").agg(F.sum("others").alias("others"))
+    joins = links.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    groups = connected_components(joins).withColumnRenamed("a", "id")
     named = classes.join(linked, "id", "left").join(groups, "id", "left")
     named = named.select(
         F.col("vector").alias("known"),

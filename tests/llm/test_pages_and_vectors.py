@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from pricewell.llm import near_vectors, page_text, piece_segments, url_lists
 from pricewell.session import ship_package
@@ -68,9 +69,30 @@ def test_near_vectors(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(5))
 
 
+def test_near_vectors_over_many_leaves(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(900, 16))
+    vectors = np.concatenate([c + rng.normal(size=(4, 16)) * 0.15 for c in centres])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    counts = {r.vec_id: r.n_links for r in got.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 3000 and all(counts[i] <= n for i, n in enumerate(links))
+    assert sum(counts.values()) >= 0.95 * links.sum()
+
+
+def test_near_vectors_without_any_direction(spark):
+    schema = "vec_id bigint, embedding array<double>"
+    assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame([(1, None), (2, [0.0, 0.0])], schema))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
+
+
 def test_piece_segments(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    lattice = piece_segments.PieceLattice(path)
+    library = SentencePieceProcessor(model_file=path)
+    lattice = piece_segments.PieceLattice(path, np.log(np.random.default_rng(1).uniform(size=library.vocab_size())))
 
     def every_way(part):
         edges = lattice._edges(part)
@@ -84,13 +106,13 @@ def test_piece_segments(spark):
         return sorted(back(len(part)), key=lambda x: (-x[0], x[1]))
 
     for part in ("▁the", "▁▁▁Hello", "▁naïve\n", "▁日本"):
-        assert [s for s, _ in lattice.search(part, 5)] == [s for s, _ in every_way(part)[:5]]
+        assert [s for s, _ in lattice.search(part, 5)] == pytest.approx([s for s, _ in every_way(part)[:5]])
     texts = [None, "", "  two  spaces ", "the cat ate it", "tab\tand ﬁ"]
     rows = spark.createDataFrame([(1, i, t, 0.5) for i, t in enumerate(texts)], "conv_id int, turn int, text string, score double")
     for r in piece_segments.best_segmentations(rows, path).collect():
         scores = [s.score for s in r.segmentations]
         assert scores == sorted(scores, reverse=True) and (bool(scores) == bool(r.text))
-        assert all(lattice.decode(s.ids) == r.text for s in r.segmentations)
+        assert all(library.decode(s.ids) == r.text for s in r.segmentations)
 
 
 def test_documents_are_cut_into_pieces_and_decoded(spark):
@@ -99,4 +121,6 @@ def test_documents_are_cut_into_pieces_and_decoded(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
     got = {r.doc_id: r for r in piece_segments.segmentation_report(docs, path).collect()}
     assert [got[i].decoded for i in range(len(texts))] == [t or "" for t in texts]
-    assert all(len(r.ids) == (r.n_pieces or [0])[0] and len(r.scores) == len(r.n_pieces) for r in got.values())
+    library = SentencePieceProcessor(model_file=path)
+    assert [got[i].ids for i in range(len(texts))] == [library.encode(t or "") for t in texts]
+    assert all(len(r.scores) == len(r.n_pieces) and r.scores == sorted(r.scores, reverse=True) for r in got.values())
