@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Longest chain of parent hosts that is looked up.
-MAX_LABELS = 10
+# Host names can't be longer; a longer text in a URL is no name below another.
+LONGEST_HOST = 253
 
 
 def url_host(url: Column) -> Column:
@@ -56,11 +56,9 @@ def judge_captures(
     asked = rows.where("host IS NOT NULL AND at IS NOT NULL").select("host", "at").distinct()
     labels = F.split("host", r"\.")
     parents = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS))),
-        lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."),
+        F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), ".")
     )
-    # A host deeper than MAX_LABELS is still looked up by its full name.
-    names = F.array_distinct(F.concat(parents, F.array("host")))
+    names = F.when(F.length("host") <= LONGEST_HOST, parents).otherwise(F.array("host"))
     entries = validity_intervals(changes).withColumnRenamed("host", "name")
     valid = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
     found = (

@@ -38,7 +38,8 @@ def test_url_lists(spark):
     def day(n):
         return dt.date(2024, 1, n)
 
-    changes = [("bad.org", day(5), "block"), ("bad.org", day(9), "remove"), ("good.bad.org", day(1), "allow"), (None, day(1), "block")]
+    deep = ".".join("abcdefghijklmno") + ".net"
+    changes = [(deep, day(1), "block"), ("bad.org", day(5), "block"), ("bad.org", day(9), "remove"), ("good.bad.org", day(1), "allow"), (None, day(1), "block")]
     captures = [
         (1, "http://x.bad.org/a", day(4)),
         (2, "http://x.bad.org/a", day(5)),
@@ -47,12 +48,15 @@ def test_url_lists(spark):
         (5, "http://good.bad.org/", day(6)),
         (6, None, day(6)),
         (7, "http://notbad.org/", None),
+        (8, f"http://x.y.{deep}/", day(3)),
     ]
     got = url_lists.judge_captures(
         spark.createDataFrame(captures, "page_id int, url string, fetched_at date"),
         spark.createDataFrame(changes, "host string, changed_at date, action string"),
     )
-    assert {r.page_id: r.kept for r in got.collect()} == {1: True, 2: False, 3: False, 4: True, 5: True, 6: True, 7: True}
+    assert {r.page_id: r.kept for r in got.collect()} == {1: True, 2: False, 3: False, 4: True, 5: True, 6: True, 7: True, 8: False}
+    none = spark.createDataFrame([], "page_id int, url string, fetched_at date")
+    assert url_lists.judge_captures(none, spark.createDataFrame([], "host string, changed_at date, action string")).count() == 0
 
 
 def test_near_vectors(spark):
