@@ -129,11 +129,9 @@ def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool)
     return docs.select(id_col, "text").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
 
-def _shared(rows: DataFrame, key: str, *place: str) -> DataFrame:
-    """Those of the rows whose key stands at two places or more."""
-    spot = F.xxhash64(*place)
-    keys = rows.groupBy(key).agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
-    return rows.join(keys.select(key), key, "left_semi")
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Those of the rows whose key stands at two places or more; each row is a place of its own."""
+    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
 
 def repeated_names(marks: DataFrame) -> DataFrame:
@@ -287,14 +285,17 @@ def remove_repeated_passages(
     long = rows.where(F.octet_length("text") >= length)
 
     seeds = stage(_border_rows(long, Borders(length, COARSE), "key1", phrases=False), "borders")
-    chosen = stage(_shared(seeds, "key", "key1", "at").select("key1").distinct(), "sharing-texts")
+    # Copies of a text repeat all its keys, so places are told apart by text, not by row.
+    spot = F.xxhash64("key1", "at")
+    keys = seeds.groupBy("key").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
+    chosen = stage(seeds.join(keys.select("key"), "key", "left_semi").select("key1").distinct(), "sharing-texts")
     slots = chosen.select(_slot("key1").alias("slot")).distinct()
     some = long.join(F.broadcast(slots), _slot("key1") == F.col("slot"), "left_semi").join(chosen, "key1", "left_semi")
     texts = some.select("key1", "key2", "text").dropDuplicates(["key1", "key2"])
     texts = stage(texts.withColumn("no", F.monotonically_increasing_id()), "texts")
 
     fine = Borders(length, FINE)
-    marks = stage(_shared(stage(_border_rows(texts, fine, "no", phrases=True), "phrases"), "key", "no", "at"), "marks")
+    marks = stage(_shared(stage(_border_rows(texts, fine, "no", phrases=True), "phrases"), "key"), "marks")
     known = marks.join(repeated_names(marks), ["no", "i"], "left").fillna(0, ["names"])
     by_text = known.groupBy("no").agg(F.collect_list(F.struct("i", "at", "end", "key", "names")).alias("marks"))
     by_text = stage(by_text.join(texts.select("no", F.octet_length("text").alias("size")), "no"), "suffixes")
@@ -308,7 +309,7 @@ def remove_repeated_passages(
     )
     near = stage(near, "unsure")
     strings = stage(_strings_near(texts.join(near.where("size(near) > 0"), "no"), fine), "strings")
-    starts = _shared(strings, "string", "no", "start").groupBy("no").agg(F.collect_list("start").alias("starts"))
+    starts = _shared(strings, "string").groupBy("no").agg(F.collect_list("start").alias("starts"))
     found = by_text.select("no", "marks").join(near.select("no", "settled"), "no", "left").join(starts, "no", "left")
     cut = _cut(texts.join(found, "no"), fine)
 
