@@ -129,9 +129,9 @@ def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool)
     return docs.select(id_col, "text").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Those of the rows whose key stands at two places or more; each row is a place of its own."""
-    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
+def _shared(rows: DataFrame, key: str, asked: str = "true") -> DataFrame:
+    """Those of the `asked` rows whose key stands at two places or more; each row is a place of its own."""
+    return rows.where(asked).join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
 
 def repeated_names(marks: DataFrame) -> DataFrame:
@@ -219,20 +219,26 @@ def _open_keys(marks: DataFrame, borders: Borders) -> DataFrame:
 
 
 def _strings_near(texts: DataFrame, borders: Borders) -> DataFrame:
-    """(no, start, string): a hash of every string that holds one of the text's borders `near`."""
+    """(no, start, string, lone): a hash of every string that holds one of the text's borders `near`.
+
+    `lone` tells whether it holds one of the borders in the column of that name.
+    """
 
     def run(batches):
         for batch in batches:
-            for no, text, near in zip(
-                batch.column("no"), _texts(batch.column("text")), batch.column("near").to_pylist(), strict=True
-            ):
-                at = np.array(near)
+            lists = (batch.column(c).to_pylist() for c in ("near", "lone"))
+            for no, text, *both in zip(batch.column("no"), _texts(batch.column("text")), *lists, strict=True):
                 hashes = _rolled(text, borders.length)
-                starts = np.flatnonzero(_covered(len(hashes), at - borders.last, at - borders.first + 1))
-                columns = [np.full(len(starts), no.as_py()), starts, hashes[starts].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["no", "start", "string"])
+                near, lone = (
+                    _covered(len(hashes), at - borders.last, at - borders.first + 1)
+                    for at in (np.array(places, np.int64) for places in both)
+                )
+                starts = np.flatnonzero(near)
+                columns = [np.full(len(starts), no.as_py()), starts, hashes[starts].view(np.int64), lone[starts]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["no", "start", "string", "lone"])
 
-    return texts.select("no", "text", "near").mapInArrow(run, "no bigint, start bigint, string bigint")
+    schema = "no bigint, start bigint, string bigint, lone boolean"
+    return texts.select("no", "text", "near", "lone").mapInArrow(run, schema)
 
 
 def _cut(texts: DataFrame, borders: Borders) -> DataFrame:
@@ -305,11 +311,12 @@ def remove_repeated_passages(
     alike = unsure.groupBy("around").agg(F.count("*").alias("places"), F.min("spot").alias("first"))
     near = unsure.join(alike, "around").groupBy("no").agg(
         F.collect_list(F.when(F.col("spot") == F.col("first"), F.col("at"))).alias("near"),
+        F.collect_list(F.when(F.col("places") == 1, F.col("at"))).alias("lone"),
         F.collect_list(F.when(F.col("places") > 1, F.col("at"))).alias("settled"),
     )
     near = stage(near, "unsure")
     strings = stage(_strings_near(texts.join(near.where("size(near) > 0"), "no"), fine), "strings")
-    starts = _shared(strings, "string").groupBy("no").agg(F.collect_list("start").alias("starts"))
+    starts = _shared(strings, "string", "lone").groupBy("no").agg(F.collect_list("start").alias("starts"))
     found = by_text.select("no", "marks").join(near.select("no", "settled"), "no", "left").join(starts, "no", "left")
     cut = _cut(texts.join(found, "no"), fine)
 
