@@ -131,7 +131,16 @@ def _border_rows(docs: DataFrame, borders: Borders, id_col: str, phrases: bool)
 
 def _shared(rows: DataFrame, key: str, asked: str = "true") -> DataFrame:
     """Those of the `asked` rows whose key stands at two places or more; each row is a place of its own."""
-    return rows.where(asked).join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
+    return _with_keys(rows.where(asked), rows.groupBy(key).count().where("count > 1").select(key))
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys.
+
+    The keys are stored first. So the join can do without a shuffle if they are few,
+    and else split a key that very many rows have.
+    """
+    return rows.join(broadcast_if_small(stage(keys, "shared-keys")), keys.columns, "left_semi")
 
 
 def repeated_names(marks: DataFrame) -> DataFrame:
@@ -294,7 +303,7 @@ def remove_repeated_passages(
     # Copies of a text repeat all its keys, so places are told apart by text, not by row.
     spot = F.xxhash64("key1", "at")
     keys = seeds.groupBy("key").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high")
-    chosen = stage(seeds.join(keys.select("key"), "key", "left_semi").select("key1").distinct(), "sharing-texts")
+    chosen = stage(_with_keys(seeds, keys.select("key")).select("key1").distinct(), "sharing-texts")
     slots = chosen.select(_slot("key1").alias("slot")).distinct()
     some = long.join(F.broadcast(slots), _slot("key1") == F.col("slot"), "left_semi").join(chosen, "key1", "left_semi")
     texts = some.select("key1", "key2", "text").dropDuplicates(["key1", "key2"])
