@@ -34,7 +34,7 @@ GRAM = 16
 COARSE, FINE = 256, 64
 # Names of a suffix that are compared.
 NAMES = 8
-# Slots of the filter that keeps other texts out of a shuffle: at most this many rows are broadcast.
+# Slots of the filter that keeps other texts out of a shuffle, and the most keys that are broadcast.
 SLOTS = 1 << 20
 
 # An array, as numpy warns when single numbers overflow.
@@ -140,7 +140,7 @@ def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are stored first. So the join can do without a shuffle if they are few,
     and else split a key that very many rows have.
     """
-    return rows.join(broadcast_if_small(stage(keys, "shared-keys")), keys.columns, "left_semi")
+    return rows.join(broadcast_if_small(stage(keys, "shared-keys"), SLOTS), keys.columns, "left_semi")
 
 
 def repeated_names(marks: DataFrame) -> DataFrame:
@@ -316,7 +316,7 @@ def remove_repeated_passages(
     by_text = stage(by_text.join(texts.select("no", F.octet_length("text").alias("size")), "no"), "suffixes")
 
     # Borders with equal surroundings hold the same strings, which one of them stands for.
-    unsure = marks.join(_open_keys(by_text, fine), "key", "left_semi").withColumn("spot", F.xxhash64("no", "at"))
+    unsure = _with_keys(marks, _open_keys(by_text, fine)).withColumn("spot", F.xxhash64("no", "at"))
     alike = unsure.groupBy("around").agg(F.count("*").alias("places"), F.min("spot").alias("first"))
     near = unsure.join(alike, "around").groupBy("no").agg(
         F.collect_list(F.when(F.col("spot") == F.col("first"), F.col("at"))).alias("near"),
