@@ -58,12 +58,3 @@ def staged_price_per_kg(price: str | Column, weight: str | Column) -> Column:
     """
     q = F.try_divide(col_of(price), default_weight(weight))
     return F.round(q, 2).try_cast(STAGED_PRICE_TYPE)
-
-
-def rounded_mean(sum_col: Column, count_col: Column, dtype: DecimalType = MEAN_TYPE) -> Column:
-    """Exact mean of decimals from their sum and count, rounded half away from zero.
-
-    Dividing the decimal sum avoids the second rounding that ``avg`` introduces
-    by keeping only a few extra places. Null when the count is 0.
-    """
-    return F.round(F.try_divide(sum_col, count_col), 2).try_cast(dtype)

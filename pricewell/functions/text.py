@@ -20,12 +20,6 @@ def null_tokens(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     return F.when(~c.isin(*tokens), c)
 
 
-def is_token(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """True when the text is null or a missing-value token."""
-    c = col_of(c)
-    return c.isNull() | c.isin(*tokens)
-
-
 def key_text(c: str | Column) -> Column:
     """A key part as text with null read as the empty string.
 

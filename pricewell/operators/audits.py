@@ -86,7 +86,6 @@ def price_revisions(raw: DataFrame) -> DataFrame:
     per_file = raw.groupBy(*obs, "source_file").agg(
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),
-        F.max(F.struct("received_at", "price")).alias("_latest"),
         F.max(F.when(F.col("price").isNotNull(), F.struct("received_at", "price"))).alias("_latest_priced"),
         F.collect_set("price").alias("_prices"),
     )
