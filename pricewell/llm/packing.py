@@ -4,7 +4,7 @@ Documents become token ids with an end token. Longer ones are cut into full
 pieces, the first of which may be shorter. Pieces are then packed by bin
 completion: the largest piece left opens a sequence, and a branch-and-bound
 search over undominated fillings of the rest completes it, starting from the
-best-fit filling.
+best-fit filling. A second search tries to save whole sequences.
 
 The search sees only how many pieces of each length there are, a table with
 as many rows as a sequence has tokens. Its plan says which lengths share a
@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from pricewell.session import materialize, stage
 
 END_TOKEN = 2
 LENGTH = 1024
-# Steps of the search for one filling; the best filling so far is used after that.
+# Fillings tried to save further sequences once the plan is complete, and how
+# many sequences are packed again at once. The complete plan stands after that.
 SEARCH_STEPS = 2000
+MAX_REOPENED = 256
 # Texts whose pieces leave a worker together.
 _BATCH = 64
 
@@ -73,57 +77,146 @@ def _pieces(docs: DataFrame, id_type: str, tokenizer_path: str, length: int, kee
     return docs.mapInArrow(run, schema + (", token_ids array<int>" if keep_ids else ""))
 
 
-def best_filling(room: int, sizes: list[int], counts: dict[int, int], steps: int = SEARCH_STEPS) -> tuple[int, ...]:
-    """Lengths, largest first, that fill `room` as far as the search finds.
+def _fillings(room: int, sizes: list[int], counts: dict[int, int], waste: list[int]) -> Iterator[tuple[int, ...]]:
+    """Ways to fill `room`, largest lengths first, that waste at most waste[0].
 
     `sizes` are the lengths left, ascending, and `counts` how many there are of
-    each. The search tries the largest fitting length first, so its first leaf
-    is the best-fit-decreasing filling. A branch ends when even a full room
-    could not beat the best filling. A filling that leaves room for another
-    piece is dominated by the one with it, and is never a leaf.
+    each. The caller may lower waste[0] between fillings. A branch ends when
+    the lengths still open to it cannot add up to few enough wasted tokens.
     """
-    best: list = [room + 1, ()]
-    left = [steps]
-
-    def visit(free: int, top: int, chosen: list[int]) -> None:
-        at = bisect_right(sizes, min(free, top)) - 1
-        tried = False
-        while at >= 0 and best[0] > 0 and left[0] > 0:
-            size = sizes[at]
-            if counts[size] > chosen.count(size):
-                # With at most k more pieces of this size or less, the waste has a lower bound.
-                if tried and free - size * (free // size) > 0 and size * (free // size + 1) <= free - best[0]:
-                    break
-                left[0] -= 1
-                tried = True
-                visit(free - size, size, [*chosen, size])
-            at -= 1
-        if not tried and free < best[0]:
-            best[:] = [free, tuple(chosen)]
-
-    visit(room, room, [])
-    return best[1]
+    # Bit s of sums[i] is set if pieces of the i shortest lengths can add up to s.
+    whole = (1 << (room + 1)) - 1
+    sums = [1]
+    for size in sizes[: bisect_right(sizes, room)]:
+        reached, left, step = sums[-1], min(counts[size], room // size), 1
+        while left:
+            step = min(step, left)
+            reached |= (reached << (step * size)) & whole
+            left, step = left - step, 2 * step
+        sums.append(reached)
+
+    def visit(free: int, open_: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        fits = (1 << (free + 1)) - 1
+        for i in range(bisect_right(sizes, free, 0, open_), 0, -1):
+            if free - (sums[i] & fits).bit_length() + 1 > waste[0]:
+                return
+            size = sizes[i - 1]
+            for times in range(min(counts[size], free // size), 0, -1):
+                yield from visit(free - times * size, i - 1, chosen + (size,) * times)
+        if free <= waste[0]:
+            yield chosen
+
+    yield from visit(room, len(sums) - 1, ())
+
+
+def _dominated(free: int, filling: tuple[int, ...], counts: dict[int, int]) -> bool:
+    """Whether a longer piece that is left fits in place of one of the filling's, or into the free room."""
+    taken = Counter(filling)
+    return any(size < s <= size + free and n > taken[s] for size in {0, *filling} for s, n in counts.items())
+
+
+def best_filling(room: int, sizes: list[int], counts: dict[int, int]) -> tuple[int, ...]:
+    """The lengths, largest first, that fill `room` with the least waste.
+
+    The first filling found is the best-fit-decreasing one. It stands until
+    one with less waste replaces it, so no other filling dominates the last.
+    """
+    best, waste = (), [room]
+    for best in _fillings(room, sizes, counts, waste):
+        waste[0] = room - sum(best) - 1
+        if waste[0] < 0:
+            break
+    return best
+
+
+def fewest_sequences(counts: dict[int, int], length: int = LENGTH) -> int:
+    """A number of sequences that no packing can go below.
+
+    Pieces over half a sequence need one each. For every limit, those that
+    leave no room for pieces of that limit or more take up whole sequences.
+    """
+    sizes = np.array(sorted(counts), np.int64)
+    numbers = np.array([counts[s] for s in sizes.tolist()], np.int64)
+    half = np.searchsorted(2 * sizes, length, side="right")
+    small, large = sizes[:half], sizes[half:]
+    limits = np.concatenate([[0], small])
+    free = np.concatenate([[0], np.cumsum(numbers[half:] * (length - large))])
+    free = free[np.searchsorted(large, length - limits, side="right")]
+    after = np.cumsum((numbers[:half] * small)[::-1])[::-1]
+    rest = np.concatenate([after[:1], after]) if half else np.zeros(1, np.int64)
+    return int(numbers[half:].sum() + max(0, (-((free - rest) // length)).max()))
+
+
+def _pack_into(target: int, counts: dict[int, int], length: int, steps: list[int]) -> list[tuple[int, ...]] | None:
+    """Fillings that place all pieces in `target` sequences; None if none is found in steps[0] steps."""
+    failed = set()
+
+    def visit(left: dict[int, int], sequences: int) -> list[tuple[int, ...]] | None:
+        if not left:
+            return []
+        state = (sequences, *sorted(left.items()))
+        spare = sequences * length - sum(s * n for s, n in left.items())
+        if spare < 0 or state in failed or fewest_sequences(left, length) > sequences:
+            return None
+        top = max(left)
+        rest = _without(left, (top,))
+        for filling in _fillings(length - top, sorted(rest), rest, [spare]):
+            steps[0] -= 1
+            if steps[0] < 0:
+                return None
+            if _dominated(length - top - sum(filling), filling, rest):
+                continue
+            found = visit(_without(rest, filling), sequences - 1)
+            if found is not None:
+                return [(top, *filling), *found]
+        failed.add(state)
+        return None
+
+    return visit(counts, target)
+
+
+def _without(counts: dict[int, int], lengths: tuple[int, ...]) -> dict[int, int]:
+    taken = Counter(lengths)
+    return {s: n - taken[s] for s, n in counts.items() if n > taken[s]}
 
 
 def packing_plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[int, tuple[int, ...]]]:
     """(how many sequences, the lengths in each), until no piece is left.
 
     `counts` maps a piece length to the number of pieces. A filling is used as
-    often as the pieces allow, so the plan stays short for any number of pieces.
+    often as the pieces allow, so the plan stays short for any number of
+    pieces. If the plan needs more sequences than the lower bound, its last
+    ones are emptied, more of them each time, and packed again into fewer.
     """
-    counts = {size: n for size, n in counts.items() if n}
-    sizes = sorted(counts)
+    total = {size: n for size, n in counts.items() if n}
+    left = dict(total)
     plan = []
-    while sizes:
-        top = sizes[-1]
-        counts[top] -= 1
-        lengths = (top, *best_filling(length - top, sizes, counts))
-        counts[top] += 1
-        times = min(counts[s] // lengths.count(s) for s in set(lengths))
+    while left:
+        top = max(left)
+        rest = _without(left, (top,))
+        lengths = (top, *best_filling(length - top, sorted(rest), rest))
+        times = min(left[s] // n for s, n in Counter(lengths).items())
         plan.append((times, lengths))
-        for s in lengths:
-            counts[s] -= times
-        sizes = [s for s in sizes if counts[s]]
+        used = Counter(lengths)
+        left = {s: n - times * used[s] for s, n in left.items() if n > times * used[s]}
+
+    fewest = fewest_sequences(total, length)
+    steps = [SEARCH_STEPS]
+    reopened = 4
+    while sum(times for times, _ in plan) > fewest and steps[0] > 0:
+        tail = []
+        while plan and len(tail) < reopened:
+            times, lengths = plan.pop()
+            taken = min(times, reopened - len(tail))
+            tail += [lengths] * taken
+            if times > taken:
+                plan.append((times - taken, lengths))
+        better = _pack_into(len(tail) - 1, Counter(s for lengths in tail for s in lengths), length, steps)
+        plan += [(1, lengths) for lengths in better or reversed(tail)]
+        if better is None:
+            if len(tail) < reopened or reopened >= MAX_REOPENED:
+                break
+            reopened *= 2
     return plan
 
 
