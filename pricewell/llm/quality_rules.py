@@ -3,13 +3,15 @@
 Column expressions only. Plain rules reject documents that are too short or
 repeat themselves. Every other document is described by a vector of four
 transformed statistics. For each language and source, a minimum-covariance-
-determinant estimate (centre and spread of the half of the documents that lie
-closest together) says what is usual there, and documents far from it by
-Mahalanobis distance are rejected.
+determinant estimate (centre and spread of the three quarters of the documents
+that lie closest together) says what is usual there, and documents far from it
+by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,12 @@ CORE_SHARE = 0.75
 MAX_DISTANCE = 33.4
 # Groups with fewer documents share an estimate with the other small ones of their language.
 MIN_GROUP = 100
-REFINEMENTS = 3
+# Each group's estimate is refined from several starts: its medians, and this
+# many small parts of its documents.
+PARTS = 2
+PART_SHARE = 0.05
+# A start has settled when a step lowers the logarithm of its determinant by less than this.
+SETTLED = 0.01
 # At most this many group estimates (about 200 bytes each) are broadcast.
 MAX_BROADCAST_GROUPS = 50_000
 
@@ -134,7 +141,7 @@ def _distance(vector: Column, model: Column) -> Column:
 
 
 def _factor(groups: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the spread, from a group's count, sums and products."""
+    """Centre, Cholesky factor and log-determinant of the spread, from a group's count, sums and products."""
     p = range(len(FEATURES))
     out = groups.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") / _UNIT for i in p})
     for i in p:
@@ -151,7 +158,21 @@ def _factor(groups: DataFrame) -> DataFrame:
                 entry = value / F.col(f"l{j}{j}")
             out = out.withColumn(f"l{i}{j}", entry)
     return out.select(
-        "cell", F.struct(*[f"m{i}" for i in p], *[f"l{i}{j}" for i in p for j in range(i + 1)]).alias("model")
+        "cell",
+        "start",
+        F.struct(*[f"m{i}" for i in p], *[f"l{i}{j}" for i in p for j in range(i + 1)]).alias("model"),
+        sum(2 * F.log(f"l{i}{i}") for i in p).alias("determinant"),
+    )
+
+
+def _sums(vectors: DataFrame) -> DataFrame:
+    """Count, sums and products of the vectors v by cell and start."""
+    p = range(len(FEATURES))
+    v = [F.col("v")[f] for f in FEATURES]
+    return vectors.groupBy("cell", "start").agg(
+        F.count("*").alias("n"),
+        *[F.sum(v[i]).alias(f"s{i}") for i in p],
+        *[F.sum(v[i] * v[j]).alias(f"p{i}{j}") for i in p for j in range(i + 1)],
     )
 
 
@@ -190,17 +211,31 @@ class QualityModel:
             # The values are whole thousandths, so the exact median keeps a bounded table of counts.
             *[F.percentile(F.col("v")[f], F.lit(0.5)).alias(f"x{i}") for i, f in enumerate(FEATURES)]
         )
-        # Start from the medians and the tolerances alone, then refine.
         p = range(len(FEATURES))
-        start = medians.select(
+        starts = medians.select(
             "cell",
-            F.lit(1).alias("n"),
+            F.lit(0).alias("start"),
+            F.lit(1).cast("long").alias("n"),
             *[F.col(f"x{i}").alias(f"s{i}") for i in p],
             *[(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in p for j in range(i + 1)],
         )
-        self.models = materialize(_factor(start))
-        for _ in range(REFINEMENTS):
-            self.models = materialize(_factor(self._core_sums(placed)))
+        part = F.floor(F.pmod(F.xxhash64("v"), F.lit(1000)) / (1000 * PART_SHARE)).cast("int") + 1
+        parts = _sums(placed.withColumn("start", part).where(F.col("start") <= PARTS))
+        self.models = self._least_determinants(placed, materialize(_factor(starts.unionByName(parts))))
+
+    def _least_determinants(self, placed: DataFrame, starts: DataFrame) -> DataFrame:
+        """Refine every start until its determinant stops falling; the least one of each cell."""
+        moving, settled = materialize(_factor(self._core_sums(placed, starts))), []
+        while not moving.isEmpty():
+            before = moving.select("cell", "start", F.struct("model", "determinant").alias("before"))
+            refined = _factor(self._core_sums(placed, moving)).join(before, ["cell", "start"])
+            refined = materialize(
+                refined.withColumn("falls", F.col("determinant") < F.col("before.determinant") - SETTLED)
+            )
+            settled.append(refined.where("NOT falls").select("cell", "before.*"))
+            moving = refined.where("falls").drop("before", "falls")
+        every = reduce(DataFrame.unionByName, settled) if settled else starts.select("cell", "model", "determinant")
+        return materialize(every.groupBy("cell").agg(F.min_by("model", F.struct("determinant", "model")).alias("model")))
 
     def _with_cell(self, rows: DataFrame) -> DataFrame:
         levels = self.levels.select(
@@ -210,23 +245,16 @@ class QualityModel:
         joined = rows.join(broadcast_if_small(levels, MAX_BROADCAST_GROUPS), same, "left")
         return joined.withColumn("cell", _cell(F.col("lang"), F.col("source"), F.coalesce("level", F.lit(0))))
 
-    def _core_sums(self, placed: DataFrame) -> DataFrame:
-        """Sums over the CORE_SHARE of each group that lies closest to its present centre."""
-        models = broadcast_if_small(self.models, MAX_BROADCAST_GROUPS)
+    def _core_sums(self, placed: DataFrame, models: DataFrame) -> DataFrame:
+        """Sums over the CORE_SHARE of each group that lies closest to each of its present centres."""
+        models = broadcast_if_small(models.select("cell", "start", "model"), MAX_BROADCAST_GROUPS)
         distance = _distance(F.col("v"), F.col("model"))
         # Steps of one percent, so that the exact quantile keeps a bounded table of counts.
         step = F.least(F.floor(100 * F.log(1 + distance)), F.lit(2000)).cast("int")
-        measured = placed.join(models, "cell").select("cell", "v", step.alias("step"))
-        limits = measured.groupBy("cell").agg(F.ceil(F.percentile("step", F.lit(CORE_SHARE))).alias("limit"))
+        measured = placed.join(models, "cell").select("cell", "start", "v", step.alias("step"))
+        limits = measured.groupBy("cell", "start").agg(F.ceil(F.percentile("step", F.lit(CORE_SHARE))).alias("limit"))
         limits = broadcast_if_small(materialize(limits), MAX_BROADCAST_GROUPS)
-        core = measured.join(limits, "cell").where("step <= limit")
-        p = range(len(FEATURES))
-        v = [F.col("v")[f] for f in FEATURES]
-        return core.groupBy("cell").agg(
-            F.count("*").alias("n"),
-            *[F.sum(v[i]).alias(f"s{i}") for i in p],
-            *[F.sum(v[i] * v[j]).alias(f"p{i}{j}") for i in p for j in range(i + 1)],
-        )
+        return _sums(measured.join(limits, ["cell", "start"]).where("step <= limit"))
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add base_failed and kept to rows that have lang, source and stats."""
