@@ -72,20 +72,26 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("root", -1, 0, {}, False)]
         self.open = [0]
+        # Where in self.open each tag stands, so that deep pages are not searched element by element.
+        self.places: dict[str, list[int]] = {}
         self.runs: list[tuple[int, list[str]]] = []
         self.links = 0
         self.feed(html)
         self.close()
 
+    def _close(self, tags: set[str], within: set[str]) -> bool:
+        """Close the innermost open element with one of the tags, and all in it, unless `within` stands between."""
+        at = max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+        if not at or any(self.places[t][-1] > at for t in within if self.places.get(t)):
+            return False
+        for node in reversed(self.open[at:]):
+            self.places[self.nodes[node].tag].pop()
+        del self.open[at:]
+        return True
+
     def _end(self, tags: set[str], within: set[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.nodes[self.open[at]].tag
-            if tag in tags:
-                del self.open[at:]
-                self.runs.append((self.open[-1], []))
-                return
-            if tag in within:
-                return
+        if self._close(tags, within):
+            self.runs.append((self.open[-1], []))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -103,6 +109,7 @@ class Page(HTMLParser):
         hidden = parent.hidden or tag in HIDDEN
         self.nodes.append(Node(tag, self.open[-1], parent.depth + 1, dict(attrs), hidden))
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(len(self.nodes) - 1)
         # Hidden elements stand inside a line of text; all others start a new one.
         if tag in BLOCKS:
@@ -112,10 +119,7 @@ class Page(HTMLParser):
         if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in HIDDEN:
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.nodes[self.open[at]].tag == tag:
-                    del self.open[at:]
-                    return
+            self._close({tag}, set())
         elif tag in BLOCKS:
             self._end({tag}, set())
 
@@ -253,7 +257,8 @@ def example_page(rng: random.Random) -> str:
     tag, name = rng.choice(
         [("article", ""), ("article", ""), ("main", ""), ("div", f' class="{rng.choice(sorted(MAIN_TOKENS))}"'), ("div", ' id="x1"')]
     )
-    page = f"<{tag}{name}{mark}>{body}</{tag}>"
+    # Some pages have their text directly in the body.
+    page = body if rng.random() < 0.15 else f"<{tag}{name}{mark}>{body}</{tag}>"
     for _ in range(rng.randint(0, 2)):
         page = f"<div>{page}</div>"
     around = [other() for _ in range(rng.randint(0, 7))]

@@ -34,6 +34,18 @@ def test_page_model_on_unseen_pages():
     assert np.mean(right) > 0.95
 
 
+def test_text_directly_in_the_body_and_deep_pages():
+    # Made-up pages.
+    model = page_text.fit_page_model()
+    prose = [f"Some prose, number {i}, with more words in it, and a stop." for i in range(5)]
+    body = "<h1>Title</h1>" + "".join(f"<p>{line}</p>" for line in prose)
+    page = f"<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>{body}<footer>End of it</footer></body></html>"
+    assert page_text.extract_texts([page], model) == ["\n".join(["Title", *prose])]
+    # Every element is looked at a fixed number of times, so this takes seconds.
+    deep = page_text.Page("<div>" * 50_000 + "<p>text" + "</div>" * 50_000)
+    assert len(deep.nodes) == 50_002 and deep.open == [0]
+
+
 def test_url_lists(spark):
     def day(n):
         return dt.date(2024, 1, n)
