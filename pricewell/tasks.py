@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewell.operators import cleaning, marts, star
+from pricewell.operators import cleaning, markets, marts, price_index, series, star
 from pricewell.sources.feed import load_raw_feed, read_price_feed
 
 STORED = {
@@ -105,6 +105,33 @@ def feed_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.latest_prices(s["fact_prices"], s["dim_commodity"], s["dim_market"], s["dim_date"])
 
 
+# --- market and price reports from the feed -------------------------------------
+
+
+def market_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market spelling of the feed with the real market it stands for."""
+    return markets.market_master(read_price_feed(raw_feed(spark, data_dir), extra=("market_id",)))
+
+
+def food_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per commodity and overall, over the same goods in the same markets."""
+    return price_index.food_price_index(_feed_with_price_type(spark, data_dir))
+
+
+def price_spike_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a good's price in a market stands far above its trend and usual season."""
+    return series.price_spike_alerts(_feed_with_price_type(spark, data_dir))
+
+
+def price_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected prices for the newest twelve months of the feed, beside the actual ones."""
+    return series.price_forecast(_feed_with_price_type(spark, data_dir))
+
+
+def _feed_with_price_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_price_feed(raw_feed(spark, data_dir), extra=("pricetype",))
+
+
 # --- marts over the stored star ------------------------------------------------
 
 
@@ -589,6 +616,18 @@ def late_row_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("received_at", *FACT_VALUE_COLUMNS)
 
 
+def apply_price_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the facts that deliveries left with prices received later; returns all facts."""
+    from pricewell.plans.replay import load_deliveries
+    from pricewell.plans.revisions import OBSERVATION, apply_price_revisions, corrected_facts, with_observation
+
+    wh, _ = new_warehouse(spark, "revisions")
+    raw = raw_feed(spark, data_dir)
+    load_deliveries(with_observation(raw), wh, carry=(OBSERVATION,))
+    apply_price_revisions(raw, wh)
+    return corrected_facts(wh)
+
+
 def refresh_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commodity, a full refresh's facts against the replayed history."""
     from pricewell.plans.replay import refresh_drift

@@ -29,6 +29,7 @@ FAST = [
     "duplicate_observations",
     "unit_weights",
     "market_coverage",
+    "market_master",
     "category_conflicts",
     "price_per_kg_mismatch",
     "high_water_mark",
