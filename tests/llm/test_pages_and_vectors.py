@@ -140,3 +140,20 @@ def test_documents_are_cut_into_pieces_and_decoded(spark):
     library = SentencePieceProcessor(model_file=path)
     assert [got[i].ids for i in range(len(texts))] == [library.encode(t or "") for t in texts]
     assert all(len(r.scores) == len(r.n_pieces) and r.scores == sorted(r.scores, reverse=True) for r in got.values())
+
+
+def test_segmentations_of_whole_texts_are_the_best_of_all(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = np.log(np.random.default_rng(2).uniform(size=SentencePieceProcessor(model_file=path).vocab_size()))
+    lattice = piece_segments.PieceLattice(path, scores)
+    texts = ["the cat", "a  naïve\n日", "an other one", "x" * 70 + " on it"]
+    split = [piece_segments._parts(t) for t in texts]
+    parts = sorted({p for s in split for p in s})
+    rows = [np.array([parts.index(p) for p in s]) for s in split]
+    for s, got in zip(split, lattice.segment(rows, parts, 4).to_pylist()):
+        ways = [(0.0, ())]
+        for part in s:
+            ways = [(a + b, x + y) for a, x in ways for b, y in lattice.search(part, 4)]
+        best = sorted((score for score, _ in ways), reverse=True)[:4]
+        assert [x["score"] for x in got] == pytest.approx(best)
+        assert [scores[x["ids"]].sum() for x in got] == pytest.approx(best)
