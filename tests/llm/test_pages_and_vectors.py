@@ -140,6 +140,11 @@ def test_documents_are_cut_into_pieces_and_decoded(spark):
     library = SentencePieceProcessor(model_file=path)
     assert [got[i].ids for i in range(len(texts))] == [library.encode(t or "") for t in texts]
     assert all(len(r.scores) == len(r.n_pieces) and r.scores == sorted(r.scores, reverse=True) for r in got.values())
+    for i, text in enumerate(texts):
+        found = [tuple(s.ids) for s in got[i].segmentations]
+        assert len(set(found)) == len(found) == (4 if text else 0)
+        assert all(library.decode(list(ids)) == text for ids in found)
+        assert [len(ids) for ids in found] == got[i].n_pieces
 
 
 def test_segmentations_of_whole_texts_are_the_best_of_all(spark):
