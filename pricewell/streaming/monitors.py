@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,44 +62,61 @@ class ArrivalMonitor:
         return self.store.read(ARRIVALS)
 
 
-def dedup_observations(stream: DataFrame) -> DataFrame:
-    """First arrival and copy count of every distinct observation and price.
-
-    A stateful streaming aggregation: the state holds one small record per
-    distinct observation, and its output in complete mode is the current
-    de-duplicated view.
-    """
-    cols = list(OBSERVATION_PRICE_COLUMNS)
-    return stream.groupBy(*cols).agg(
+def dedup_observations(rows: DataFrame) -> DataFrame:
+    """First arrival and copy count of every distinct observation and price."""
+    return rows.groupBy(*OBSERVATION_PRICE_COLUMNS).agg(
         F.min("received_at").alias("first_received"),
         F.count(F.lit(1)).alias("copies"),
     )
 
 
-def latest_raw_prices(stream: DataFrame) -> DataFrame:
+def combined_observations(parts: DataFrame) -> DataFrame:
+    """One result of ``dedup_observations`` from those of several sets of deliveries."""
+    return parts.groupBy(*OBSERVATION_PRICE_COLUMNS).agg(
+        F.min("first_received").alias("first_received"),
+        F.sum("copies").alias("copies"),
+    )
+
+
+def latest_raw_prices(rows: DataFrame) -> DataFrame:
     """Per (market, commodity): the numeric price with the greatest date, then delivery, then price."""
-    typed = read_price_feed(stream, extra=("received_at",))
+    typed = read_price_feed(rows, extra=("received_at",))
     priced = typed.where(F.col("price").isNotNull() & F.col("market").isNotNull() & F.col("commodity").isNotNull())
-    best = priced.groupBy("market", "commodity").agg(F.max(F.struct("date", "received_at", "price")).alias("_w"))
-    return best.select(
-        "market",
-        "commodity",
-        F.col("_w.date").alias("latest_date"),
-        F.col("_w.price").alias("price"),
-        F.col("_w.received_at").alias("received_at"),
-    )
+    return combined_latest(priced.withColumnRenamed("date", "latest_date"))
 
 
-class SnapshotSink:
-    """foreachBatch body that replaces a stored table with a complete-mode result."""
+def combined_latest(parts: DataFrame) -> DataFrame:
+    """One result of ``latest_raw_prices`` from those of several sets of deliveries."""
+    best = parts.groupBy("market", "commodity").agg(F.max(F.struct("latest_date", "received_at", "price")).alias("_w"))
+    return best.select("market", "commodity", "_w.latest_date", "_w.price", "_w.received_at")
 
-    def __init__(self, store: Warehouse, table: str):
+
+class RunningResult:
+    """foreachBatch body that keeps a result over all deliveries of a ``delivery_stream``.
+
+    A micro-batch appends the ``partial`` result of its own deliveries, so its
+    work doesn't grow with what arrived before. ``combine`` makes one result of all.
+    """
+
+    def __init__(
+        self,
+        store: Warehouse,
+        table: str,
+        partial: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.store = store
         self.table = table
+        self.partial = partial
+        self.combine = combine
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The whole result each time, so running a batch again changes nothing.
-        self.store.replace({self.table: batch})
+        folders = new_deliveries(batch, self.store)
+        if not folders:
+            return
+        rows = self.partial(self.store.spark.read.parquet(*folders))
+        version = self.store.write_version(self.table, rows)
+        self.store.commit([Change(self.table, "append", version), loaded(self.store, folders)])
 
     def result(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.combine(self.store.read(self.table))
