@@ -57,7 +57,7 @@ def apply_price_revisions(raw: DataFrame, warehouse: Warehouse) -> bool:
         return False
 
     typed = read_price_feed(with_observation(raw), extra=("received_at", OBSERVATION)).where("price IS NOT NULL")
-    new = typed.join(broadcast_if_small(deliveries), "received_at", "left_semi")
+    new = stage(typed.join(broadcast_if_small(deliveries), "received_at", "left_semi"), "new-prices")
     # Every row has a price, so none needs a median.
     no_fills = raw.sparkSession.createDataFrame([], "commodity string, fill double")
     rows = stage(mark_quarantine(clean_prices(new, fills=no_fills, carry=("received_at", OBSERVATION))), "corrections")
