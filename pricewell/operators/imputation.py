@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.operators.cleaning import clean_prices, commodity_fill_values
+from pricewell.session import broadcast_if_small, materialize, stage
 
 # Pseudo-count for shrinking group effects towards zero.
 SHRINK = 5.0
@@ -28,15 +29,19 @@ def _month(df: DataFrame) -> DataFrame:
 
 
 def fit_price_model(train: DataFrame, shrink: float = SHRINK) -> dict[str, DataFrame]:
-    """Fit the effect tables on typed rows with a positive numeric price."""
+    """Fit the effect tables on typed rows with a positive numeric price.
+
+    The tables hold one row for each group. They are stored and broadcast when small,
+    so the rows of a commodity never gather in one task.
+    """
     t = _month(train.where(F.col("price") > 0).where(F.col("commodity").isNotNull())).withColumn("_y", F.log("price"))
-    base = t.groupBy("commodity", "unit").agg(F.avg("_y").alias("_base"))
-    t = t.join(base, ["commodity", "unit"]).withColumn("_r", F.col("_y") - F.col("_base"))
-    market = t.groupBy("commodity", "market").agg(
-        (F.sum("_r") / (F.count(F.lit(1)) + F.lit(shrink))).alias("_market")
-    )
-    t = t.join(market, ["commodity", "market"], "left").withColumn("_r", F.col("_r") - F.coalesce("_market", F.lit(0.0)))
-    month = t.groupBy("commodity", "_ym").agg((F.sum("_r") / (F.count(F.lit(1)) + F.lit(shrink))).alias("_month"))
+    base = materialize(t.groupBy("commodity", "unit").agg(F.avg("_y").alias("_base")))
+    t = t.join(broadcast_if_small(base), ["commodity", "unit"]).withColumn("_r", F.col("_y") - F.col("_base"))
+    effect = F.sum("_r") / (F.count(F.lit(1)) + F.lit(shrink))
+    market = materialize(t.groupBy("commodity", "market").agg(effect.alias("_market")))
+    t = t.join(broadcast_if_small(market), ["commodity", "market"], "left")
+    t = t.withColumn("_r", F.col("_r") - F.coalesce("_market", F.lit(0.0)))
+    month = materialize(t.groupBy("commodity", "_ym").agg(effect.alias("_month")))
     return {"base": base, "market": market, "month": month}
 
 
@@ -44,9 +49,9 @@ def predict_prices(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     """Rows with ``predicted_price`` (null where the (commodity, unit) was never seen)."""
     r = _month(rows)
     r = (
-        r.join(model["base"], ["commodity", "unit"], "left")
-        .join(model["market"], ["commodity", "market"], "left")
-        .join(model["month"], ["commodity", "_ym"], "left")
+        r.join(broadcast_if_small(model["base"]), ["commodity", "unit"], "left")
+        .join(broadcast_if_small(model["market"]), ["commodity", "market"], "left")
+        .join(broadcast_if_small(model["month"]), ["commodity", "_ym"], "left")
     )
     pred = F.exp(F.col("_base") + F.coalesce("_market", F.lit(0.0)) + F.coalesce("_month", F.lit(0.0)))
     return r.withColumn("predicted_price", pred).drop("_base", "_market", "_month", "_ym")
@@ -58,9 +63,10 @@ def learned_clean_prices(typed: DataFrame) -> DataFrame:
     ``price_source`` is 'observed', 'unreadable' (0, as in cleaning), 'model',
     'median' (no model for the commodity and unit) or 'zero'.
     """
+    typed = stage(typed, "typed-feed")
     model = fit_price_model(typed)
-    medians = commodity_fill_values(typed)
-    pred = predict_prices(typed, model).join(medians, "commodity", "left")
+    medians = materialize(commodity_fill_values(typed))
+    pred = predict_prices(typed, model).join(broadcast_if_small(medians), "commodity", "left")
     missing = F.col("price").isNull() & ~F.col("price_bad") & F.col("commodity").isNotNull()
     source = (
         F.when(F.col("price").isNotNull(), F.lit("observed"))

@@ -110,3 +110,19 @@ def test_learned_imputation_beats_median_on_held_out_prices(spark, d):
         return j.agg(F.percentile_approx(F.abs(F.log("price_value") - F.log("_truth")), 0.5)).first()[0]
 
     assert err(learned) < err(median)
+
+
+def test_learned_imputation_gathers_no_commodity_in_one_task(spark):
+    # Made-up prices. Without automatic broadcasts, only the model's own tables may spare a join its shuffle.
+    rows = [("2024-01-15", "Maize", "KG", "Harbour", str(p)) for p in range(1, 9)] + [("2024-01-15", "Maize", "KG", "Harbour", None)]
+    typed = read_price_feed(spark.createDataFrame(rows, "date string, commodity string, unit string, market string, price string"))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        learned = learned_clean_prices(typed)
+        plan = learned._jdf.queryExecution().executedPlan().toString()
+        assert learned.count() == len(rows)
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
