@@ -3,10 +3,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricewell.functions.dates import parse_date_strict
 from pricewell.functions.prices import price_is_bad, price_number, staged_price_per_kg
 from pricewell.functions.text import null_tokens
 from pricewell.functions.units import unit_weight, unit_weight_corrected
 from pricewell.operators.marts import exact_rounded_mean
+from pricewell.sources.feed import read_price_feed
 
 # Loader rule: surprising results are intended and pin the stored history.
 UNITS = [
@@ -91,3 +93,21 @@ def test_exact_rounded_mean_half_away_from_zero(spark):
         df.groupBy("g").agg(exact_rounded_mean(F.sum("x"), F.count("x")).alias("m")).select("g", "m").collect()
     )
     assert out == {1: Decimal("0.01"), 2: Decimal("-0.01"), 3: Decimal("0.01"), 4: Decimal("0.00")}
+
+
+def test_each_row_is_matched_once(spark):
+    labels = spark.createDataFrame([("90 KG", "2024-01-15")], "unit string, date string")
+
+    def plan(column):
+        return labels.select(column.alias("c"))._jdf.queryExecution().optimizedPlan().toString()
+
+    assert plan(unit_weight("unit")).count("regexp_extract") == 1
+    assert plan(parse_date_strict("date")).count("RLIKE") == 1
+
+
+def test_numbers_with_spaces_around(spark):
+    # Made-up price texts.
+    texts = [" 12.5\t", "7 ", "\n.5", "1 2", "45 KES", "NA", None]
+    rows = spark.createDataFrame([("2024-01-15", "Maize", "KG", t) for t in texts], "date string, commodity string, unit string, price string")
+    got = [(r.price, r.price_bad) for r in read_price_feed(rows).collect()]
+    assert got == [(12.5, False), (7.0, False), (0.5, False), (None, True), (None, True), (None, False), (None, False)]
