@@ -8,8 +8,11 @@ from pricewell.functions.prices import price_is_bad, price_number, staged_price_
 from pricewell.functions.text import null_tokens
 from pricewell.functions.units import unit_weight, unit_weight_corrected
 from pricewell.operators.marts import exact_rounded_mean
+from pricewell.operators.quality import fact_out_of_bounds
 from pricewell.sources.feed import read_price_feed
 
+BOUNDED = "commodity_name string, market_name string, price_value double, price_per_kg double, unit_weight double"
+
 # Loader rule: surprising results are intended and pin the stored history.
 UNITS = [
     ("KG", 1.0),
@@ -111,3 +114,16 @@ def test_numbers_with_spaces_around(spark):
     rows = spark.createDataFrame([("2024-01-15", "Maize", "KG", t) for t in texts], "date string, commodity string, unit string, price string")
     got = [(r.price, r.price_bad) for r in read_price_feed(rows).collect()]
     assert got == [(12.5, False), (7.0, False), (0.5, False), (None, True), (None, True), (None, False), (None, False)]
+
+
+def test_labels_without_a_number_are_not_cast(spark):
+    labels = spark.createDataFrame([("KG",), ("90 KG",)], "unit string")
+    for weight in (unit_weight, unit_weight_corrected):
+        plan = labels.select(weight("unit").alias("w"))._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.find("RLIKE") < plan.index("regexp_extract")
+
+
+def test_bounds_hold_for_rounded_values(spark):
+    values = [9_999_999_999.99, 9_999_999_999.994, 9_999_999_999.996, -1e10, 5.0, None, float("nan")]
+    rows = spark.createDataFrame([("Maize", "Nairobi", v, 1.0, 1.0) for v in values], BOUNDED)
+    assert [r[0] for r in rows.select(fact_out_of_bounds()).collect()] == [False, False, True, True, False, False, True]
